@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import (
-    canon, date_literal, day_diff, delay_class, delivery_delay, is_answer, month_label,
+    canon, date_literal, delay_class, delivery_delay, is_answer, month_label,
     nps_value, quarter_label, semester_label, ts_literal,
 )
 from ..operators.ranking import global_rank, top_k_with_ties
@@ -25,8 +25,6 @@ from .sales import (
     product_hierarchy,
 )
 
-_CANON = "upper(rtrim({}))"
-
 
 def _doc_join_sql(line_alias: str = "de", doc_alias: str = "d") -> str:
     return (f"upper(rtrim({line_alias}.documento)) = upper(rtrim({doc_alias}.documento)) AND "
@@ -660,6 +658,3 @@ SELECT fecha, CAST(venta_dia AS DECIMAL(38,4)) AS venta_dia,
 FROM d
 """
 
-
-__all__ = [name for name in dir() if not name.startswith("_")]
-_unused = (day_diff,)
