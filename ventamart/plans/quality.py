@@ -23,7 +23,8 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
                       for i, c in enumerate(df.columns)])
     return (wide.select(F.col("_rows").alias("rows"), F.explode(pairs).alias("p"))
             .select(F.lit(table_name).alias("table_name"), "p.column_name",
-                    F.col("rows").cast("bigint"), F.col("p.nulls").cast("bigint")))
+                    F.col("rows").cast("bigint").alias("rows"),
+                    F.col("p.nulls").cast("bigint").alias("nulls")))
 
 
 def null_profile_sales_source(spark: SparkSession, source_dir: str) -> DataFrame:

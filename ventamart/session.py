@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,6 +53,11 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # In local mode every executor thread shares this machine's disk, so a
+        # fresh temporary folder is a valid shared folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a location every executor can reach."
