@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import canon
-from .indexing import with_row_index
+from .indexing import indexed_rows, stable, with_row_index
 from .rules import RuleViolation, TableSpec, violation_summary
 
 
@@ -69,33 +69,30 @@ def merge_insert_missing(spark: SparkSession, path: str, spec: TableSpec,
     :class:`RuleViolation` and writes nothing. Returns the number of rows appended.
     """
     stored = read_stored(spark, path, spec)
-    new_rows = missing_rows(stored, candidates.select(*spec.attribute_names), spec.natural_key)
+    new_rows = stable(missing_rows(stored, candidates.select(*spec.attribute_names),
+                                   spec.natural_key))
     if validate:
         broken = violation_summary(new_rows, spec)
         if broken:
             raise RuleViolation(spec.name, broken)
     start = next_key(stored, spec.key)
-    keyed = assign_surrogate_keys(new_rows, spec.key, start, order_by=[spec.natural_key])
-    out = keyed.select(spec.key, *spec.attribute_names).persist()
-    inserted = out.count()
+    keyed, inserted = indexed_rows(new_rows, spec.key, start, materialized=True)
     if inserted:
-        out.write.mode("append").parquet(path)
-    out.unpersist()
+        keyed.select(spec.key, *spec.attribute_names).write.mode("append").parquet(path)
     return inserted
 
 
-def bulk_append(df: DataFrame, path: str) -> int:
+def bulk_append(df: DataFrame, path: str) -> None:
     """Append rows to a stored table, columns matched by name; an empty batch writes nothing.
 
     Appending is not idempotent: the same batch appended twice is stored twice.
     """
     if df.isEmpty():
-        return 0
+        return
     if table_exists(df.sparkSession, path):
         target_cols = df.sparkSession.read.parquet(path).columns
         df = df.select(*target_cols)
     df.write.mode("append").parquet(path)
-    return -1
 
 
 def empty_table(spark: SparkSession, path: str, spec: TableSpec) -> None:

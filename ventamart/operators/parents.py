@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .indexing import with_row_index
+from .indexing import indexed_rows, with_row_index
 
 
 def index_parents(parent: DataFrame, order_col: str, name: str = "_pidx") -> tuple[DataFrame, int]:
     """The parents numbered 1..m in ``order_col`` order, and m."""
-    indexed = with_row_index(parent, name, order_by=[order_col])
-    return indexed, indexed.count()
+    return indexed_rows(parent, name, order_by=[order_col])
 
 
 def sample_parent(child: DataFrame, draw_index: Column, parent: DataFrame, order_col: str,

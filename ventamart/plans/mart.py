@@ -9,6 +9,8 @@ surrogate keys after the largest stored key, and stored rows never change.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,8 @@ from ..functions import canon, delivery_delay
 from ..operators.loading import (
     empty_table, merge_insert_missing, next_key, read_stored, table_exists,
 )
-from ..operators.rules import (
-    RuleViolation, TableSpec, check_constraints, rejection_reasons, split_rejected_rows,
-)
+from ..operators.indexing import stable
+from ..operators.rules import RuleViolation, TableSpec, check_constraints, rejection_reasons
 from ..session import new_work_location
 from ..sources import SalesSource
 from .dimensions import CANDIDATES, DIM_SPECS, calendar_from_dates_df
@@ -206,37 +207,40 @@ def quarantine_rejected_dimension_rows(spark: SparkSession, source_dir: str,
     return spark.read.parquet(path)
 
 
+def _refresh_dimension(spark: SparkSession, src: SalesSource, location: str, name: str):
+    """Load one dimension, setting rule-breaking candidates aside; returns counts and rejects."""
+    spec = DIM_SPECS[name]
+    tagged = stable(dimension_candidates(src, name).withColumn("reasons", rejection_reasons(spec)))
+    counts = tagged.agg(F.count(F.lit(1)).alias("n"),
+                        F.count(F.when(F.size("reasons") > 0, 1)).alias("bad")).first()
+    good = tagged.filter(F.size("reasons") == 0).drop("reasons")
+    inserted = merge_insert_missing(spark, dim_path(location, name), spec, good, validate=False)
+    total = read_dimension(spark, location, name).count()
+    rejected = tagged.filter(F.size("reasons") > 0).select(
+        F.lit(name).alias("dimension"), F.col(spec.natural_key).cast("string").alias("natural_key"),
+        "reasons")
+    return (name, counts.n, counts.bad, inserted, total), rejected
+
+
 def refresh_mart(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Load all six dimensions, diverting rule-breaking candidates to the quarantine.
 
-    Returns one row per dimension: candidate, rejected, inserted and stored rows.
-    A second run on the same source inserts nothing and changes no stored row.
+    The six loads are independent, so they run as concurrent Spark jobs. Returns
+    one row per dimension: candidate, rejected, inserted and stored rows. A second
+    run on the same source inserts nothing and changes no stored row.
     """
     location = location or new_work_location(spark, "mart")
     ensure_mart(spark, location)
     src = SalesSource(spark, source_dir)
-    results, quarantined = [], []
-    for name in DIMENSION_ORDER:
-        spec = DIM_SPECS[name]
-        candidates = dimension_candidates(src, name).persist()
-        good, bad = split_rejected_rows(candidates, spec)
-        candidate_rows = candidates.count()
-        rejected_rows = bad.count()
-        inserted = merge_insert_missing(spark, dim_path(location, name), spec, good,
-                                        validate=False)
-        total = read_dimension(spark, location, name).count()
-        quarantined.append(bad.select(F.lit(name).alias("dimension"),
-                                      F.col(spec.natural_key).cast("string").alias("natural_key"),
-                                      "reasons"))
-        results.append((name, candidate_rows, rejected_rows, inserted, total))
-        candidates.unpersist()
-    q = quarantined[0]
-    for extra in quarantined[1:]:
-        q = q.unionByName(extra)
-    q.write.mode("overwrite").parquet(dim_path(location, QUARANTINE))
+    with ThreadPoolExecutor(max_workers=len(DIMENSION_ORDER)) as pool:
+        outcomes = list(pool.map(lambda n: _refresh_dimension(spark, src, location, n),
+                                 DIMENSION_ORDER))
+    quarantine = reduce(DataFrame.unionByName, [rejected for _, rejected in outcomes])
+    quarantine.write.mode("overwrite").parquet(dim_path(location, QUARANTINE))
     return spark.createDataFrame(
-        results, "dimension string, candidate_rows bigint, rejected_rows bigint, "
-                 "inserted_rows bigint, total_rows bigint")
+        [counts for counts, _ in outcomes],
+        "dimension string, candidate_rows bigint, rejected_rows bigint, "
+        "inserted_rows bigint, total_rows bigint")
 
 
 # ------------------------------------------------------------------ resume and drift
