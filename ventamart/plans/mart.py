@@ -324,3 +324,20 @@ def load_sales_fact(spark: SparkSession, source_dir: str, location: str) -> Data
     sales_fact_df(spark, SalesSource(spark, source_dir), location).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
+
+
+# ------------------------------------------------------------------ star queries over the mart
+
+def sales_by_category_and_year(spark: SparkSession, location: str) -> DataFrame:
+    """Fact sales by year, customer category and customer city, through the surrogate keys.
+
+    The dimensions are small next to the fact and are joined on their integer
+    keys; unresolved keys (null) form their own group.
+    """
+    fact = spark.read.parquet(dim_path(location, FACT))
+    cust = read_dimension(spark, location, "dim_cliente").select("key_cliente", "categoria", "ciudad")
+    time_ = read_dimension(spark, location, "dim_tiempo").select("key_tiempo", "anual")
+    return (fact.join(cust, "key_cliente", "left").join(time_, "key_tiempo", "left")
+            .groupBy("anual", "categoria", "ciudad")
+            .agg(F.sum("importe").alias("venta"), F.count(F.lit(1)).alias("lineas"),
+                 F.countDistinct("key_cliente").alias("clientes")))

@@ -76,7 +76,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (``SparkContext.addPyFile``).
 
     Needed by jobs that run pandas functions on executors. The package is zipped
-    once per application into the shared folder, so every executor can fetch it.
+    once per application on the driver; ``addPyFile`` then serves the archive to
+    every executor, so no executor reads the driver's disk.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
@@ -85,9 +86,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{new_work_location(spark, 'pyfiles')}.zip"
-    if target.startswith("file:"):
-        target = target[len("file:"):]
+    target = os.path.join(tempfile.mkdtemp(prefix="ventamart-"), "ventamart.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
         for root, _, files in os.walk(package_dir):
             for name in files:
