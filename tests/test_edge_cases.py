@@ -203,3 +203,10 @@ def test_lines_dates_are_time_zone_free(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert lima == sorted(tuple(r) for r in df.collect())
+
+
+def test_calendar_labels_in_spanish(spark):
+    from ventamart.plans.dimensions import calendar_labels
+    days = spark.createDataFrame([(dt.date(2006, 6, 30),), (dt.date(2006, 1, 1),)], "id_fecha date")
+    got = sorted((r.mes, r.dia_semana) for r in calendar_labels(days, "es").collect())
+    assert got == [("enero", "domingo"), ("junio", "viernes")]

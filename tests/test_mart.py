@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ventamart.operators.loading import merge_insert_missing, read_stored
-from ventamart.operators.rules import RuleViolation, check_constraints
+from ventamart.operators.rules import RuleViolation, check_constraints, check_stored_table
 from ventamart.plans import mart
 from ventamart.plans.dimensions import DIM_ORGANIZACION, DIM_SPECS
 from ventamart.sources import SalesSource
@@ -38,6 +38,8 @@ def test_refresh_is_insert_only_and_rerun_is_a_no_op(spark, sf001, scratch_dir):
         again = sorted(map(tuple, mart.read_dimension(spark, scratch_dir, name).collect()))
         assert again == stored[name]
         assert _dense(mart.read_dimension(spark, scratch_dir, name), DIM_SPECS[name].key)
+        checked = check_stored_table(mart.read_dimension(spark, scratch_dir, name), DIM_SPECS[name])
+        assert all(r.violations == 0 for r in checked.collect())
     quarantine = spark.read.parquet(os.path.join(scratch_dir, mart.QUARANTINE))
     per_dim = {r.dimension: r["count"] for r in quarantine.groupBy("dimension").count().collect()}
     assert per_dim == {n: r.rejected_rows for n, r in first.items() if r.rejected_rows}
@@ -125,3 +127,11 @@ def test_drift_report_lists_changed_columns(spark):
         "id_cliente string")
     rows = [tuple(r) for r in mart.dimension_drift(stored, current).collect()]
     assert rows == [("CL1", "categoria", "ALTA", "MEDIA")]
+
+
+def test_repeated_surrogate_key_is_a_violation(spark):
+    spec = DIM_ORGANIZACION
+    df = spark.createDataFrame([(1, "a", "S", "A"), (1, "b", "S", "B"), (2, "c", "S", "C")],
+                               spec.schema(nullable=True))
+    got = {(r.column_name, r.rule): r.violations for r in check_stored_table(df, spec).collect()}
+    assert got[("key_organizacion", "unique")] == 2

@@ -8,7 +8,7 @@ with an array of its broken rules.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,6 @@ class TableSpec:
     key: str
     columns: tuple[ColumnSpec, ...]
     natural_key: str
-    unique: tuple[str, ...] = field(default_factory=tuple)
 
     @property
     def attribute_names(self) -> list[str]:
@@ -105,5 +104,18 @@ def duplicate_keys(df: DataFrame, key_cols: list[str]) -> DataFrame:
     return df.groupBy(*key_cols).count().filter(F.col("count") > 1)
 
 
+def check_stored_table(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rule violations of a stored table, including uniqueness of its surrogate key.
+
+    The uniqueness count is the number of rows sharing a key with another row;
+    counting per key is a partial aggregation, so a repeated key costs no skew.
+    """
+    repeated = (duplicate_keys(df, [spec.key]).agg(F.coalesce(F.sum("count"), F.lit(0))
+                                                   .cast("bigint").alias("violations"))
+                .select(F.lit(spec.name).alias("dimension"), F.lit(spec.key).alias("column_name"),
+                        F.lit("unique").alias("rule"), "violations"))
+    return check_constraints(df, spec).unionByName(repeated)
+
+
 def empty_frame(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.createDataFrame([], spec.schema(nullable=True))

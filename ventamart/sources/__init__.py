@@ -1,4 +1,4 @@
-"""Sources: declared schemas, table readers and the staging ingest."""
+"""Sources: declared schemas, Parquet table readers and a partitioned JDBC reader/writer."""
 
 from .schemas import REQUIRED_COLUMNS, SOURCE_SCHEMAS, SOURCE_TABLES
 from .tables import SalesSource, read_table, table_path
