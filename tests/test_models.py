@@ -38,6 +38,12 @@ def test_forecast_rows(spark, sf001):
     assert per_product == 0
 
 
+def test_forecast_is_finite_on_odd_rows(spark, odd_dir):
+    fc = models.demand_forecast(spark, odd_dir)
+    assert fc.count() > 0
+    assert fc.filter(F.isnan("cantidad_prevista") | F.col("cantidad_prevista").isNull()).count() == 0
+
+
 def test_detractor_model_ranks_held_out_answers(spark, sf001):
     feats = models.detractor_features(SalesSource(spark, sf001))
     labelled = models.label_detractors(feats)
