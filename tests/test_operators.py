@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ventamart.operators.expand import repeat_rows
 from ventamart.operators.indexing import with_row_index
 from ventamart.operators.integrity import find_orphans, orphan_counts
 from ventamart.operators.ranking import global_rank, top_k_with_ties
@@ -77,3 +78,9 @@ def test_reports_run_without_python_udfs_or_global_windows(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(reports.lines_in_amount_band(spark, sf001))
     assert "ReadSchema: struct<documento:string,producto:string,cantidad:int,prec_unit:decimal(19,4)>" in plan
+
+
+def test_repeat_rows_in_chunks(spark):
+    df = spark.createDataFrame([("a", 7), ("b", 0), ("c", 3), ("d", 25)], "k string, n long")
+    got = sorted(r.k for r in repeat_rows(df, "n", chunk=4).collect())
+    assert got == ["a"] * 7 + ["c"] * 3 + ["d"] * 25

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import (
     amount, canon, grade_label, in_period, quarter_range, weekday_name, year_range,
 )
+from ..operators.expand import repeat_rows
 from ..sources import SalesSource
 from .sales import DOC_KEY, headers, line_totals_per_document, lines, products
 
@@ -96,8 +97,9 @@ def sales_detail_for_year_df(src: SalesSource, year: int = 2009,
                              match_doc_type: bool = False) -> DataFrame:
     """Line-level detail of one year's headers with product description and customer name.
 
-    ``match_doc_type=False`` joins header and line on the document number only, as the
-    original report does; ``True`` also requires the same document type.
+    ``match_doc_type=False`` joins header and line on the document number only, so a
+    line also pairs with headers of other types sharing the number; ``True`` also
+    requires the same document type.
     """
     start, end = year_range(year)
     docs = (src.documento.filter(in_period("fecha", start, end))
@@ -152,15 +154,20 @@ SALES_DETAIL_FOR_YEAR_BY_DOC_TYPE_SQL = _SALES_DETAIL_SQL.format(
 def credit_customers_with_balance_df(src: SalesSource) -> DataFrame:
     """Credit customers with a positive balance, once per document they hold.
 
-    The repetition per document is the report's definition. The hot customer's
-    documents make one join key heavy; adaptive execution splits that partition.
+    The repetition per document is the report's definition. Documents are counted
+    per customer first (a partial aggregation, so a customer holding a large share
+    of documents costs no skew), the counts are joined to the customers, and each
+    customer row is repeated in bounded chunks spread over tasks.
     """
     cust = (src.cliente
             .filter((F.col("credito") == F.lit(True)) & (F.col("saldo") > 0))
             .select("cliente", "saldo", "calificacion", "credito",
                     canon("cliente").alias("cli_k")))
-    docs = src.documento.select(canon("cliente").alias("cli_k"))
-    return (cust.join(docs, "cli_k")
+    per_customer = (src.documento.filter(F.col("cliente").isNotNull())
+                    .groupBy(canon("cliente").alias("cli_k"))
+                    .agg(F.count(F.lit(1)).alias("_docs")))
+    counted = cust.join(per_customer, "cli_k").drop("cli_k")
+    return (repeat_rows(counted, "_docs")
             .select("cliente", F.col("cliente").alias("nombre"), "saldo", "calificacion",
                     "credito"))
 
