@@ -182,6 +182,63 @@ def check_dimension_constraints(spark: SparkSession, source_dir: str) -> DataFra
     return check_dimension_constraints_df(SalesSource(spark, source_dir))
 
 
+_CANDIDATES_SQL = {
+    "dim_cliente": """
+        SELECT c.nombre AS razon_social, m.descripcion AS tipo_cliente,
+               CASE WHEN upper(rtrim(c.calificacion)) = 'A' THEN 'ALTA'
+                    WHEN upper(rtrim(c.calificacion)) = 'B' THEN 'MEDIA' ELSE 'NORMAL' END AS categoria,
+               z.descripcion AS zona, ci.nombre AS ciudad, c.cliente AS id_cliente
+        FROM cliente c
+        JOIN zona z ON upper(rtrim(z.zona)) = upper(rtrim(c.zona))
+        JOIN ciudad ci ON upper(rtrim(ci.id_ciudad)) = upper(rtrim(z.id_ciudad))
+        JOIN multitabla m ON upper(rtrim(m.tipo)) = '01'
+                         AND upper(rtrim(m.valor)) = upper(rtrim(c.tipo_cliente))""",
+    "dim_eficiencia": """
+        SELECT CASE WHEN plazo <= 0 THEN 'BUENO' WHEN plazo <= 2 THEN 'REGULAR'
+                    WHEN plazo <= 5 THEN 'MALO' ELSE 'MUY MALO' END AS tipo_plazo,
+               plazo, plazo AS id_plazo
+        FROM (SELECT DISTINCT date_diff('day', CAST(fecha_programada AS DATE),
+                                        CAST(fecha_entrega AS DATE)) AS plazo FROM documento)""",
+    "dim_organizacion": """
+        SELECT p.nombre AS sectorista, m.descripcion AS sucursal, p.personal AS id_personal
+        FROM personal p JOIN multitabla m ON upper(rtrim(m.tipo)) = '04'
+                                         AND upper(rtrim(m.valor)) = upper(rtrim(p.id_tienda))""",
+    "dim_producto": """
+        SELECT b.descripcion AS marca, l.descripcion AS linea, v.razon_social AS proveedor,
+               p.descripcion AS producto, p.producto AS id_producto
+        FROM producto p
+        JOIN marca b ON upper(rtrim(b.marca)) = upper(rtrim(p.marca))
+        JOIN linea l ON upper(rtrim(l.linea)) = upper(rtrim(b.linea))
+        JOIN proveedor v ON upper(rtrim(v.proveedor)) = upper(rtrim(b.proveedor))""",
+    "dim_satisfaccion": """
+        SELECT CASE WHEN valor < 7 THEN 'DETRACTORES' WHEN valor < 9 THEN 'REGULARES'
+                    ELSE 'PROMOTORES' END AS nps, valor, valor AS id_valor
+        FROM (SELECT DISTINCT satisfaccion AS valor FROM documento)""",
+    "dim_tiempo": CALENDAR_FROM_DATES_SQL,
+}
+
+
+def _check_constraints_sql() -> str:
+    parts = []
+    for name in DIMENSION_ORDER:
+        for column in DIM_SPECS[name].columns:
+            c = column.name
+            rules = [("not_null", f"{c} IS NULL")]
+            if column.max_length is not None:
+                rules.append(("max_length", f"length({c}) > {column.max_length}"))
+            if column.value_range is not None:
+                lo, hi = column.value_range
+                rules.append(("range", f"({c} < {lo} OR {c} > {hi})"))
+            for rule, cond in rules:
+                parts.append(f"SELECT '{name}' AS dimension, '{c}' AS column_name, "
+                             f"'{rule}' AS rule, count(*) FILTER (WHERE {cond}) AS violations "
+                             f"FROM ({_CANDIDATES_SQL[name]})")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_DIMENSION_CONSTRAINTS_SQL = _check_constraints_sql()
+
+
 def rejected_candidates(candidates: DataFrame, spec: TableSpec) -> DataFrame:
     """Candidates breaking at least one rule: dimension, natural key as text, sorted reasons."""
     return (candidates.withColumn("reasons", rejection_reasons(spec))
