@@ -239,6 +239,47 @@ def _check_constraints_sql() -> str:
 CHECK_DIMENSION_CONSTRAINTS_SQL = _check_constraints_sql()
 
 
+def _reasons_sql(name: str) -> str:
+    """A DuckDB list of the rules a candidate breaks, as sorted 'rule:column' texts."""
+    tags = []
+    for column in DIM_SPECS[name].columns:
+        c = column.name
+        tags.append(f"CASE WHEN {c} IS NULL THEN 'not_null:{c}' END")
+        if column.max_length is not None:
+            tags.append(f"CASE WHEN length({c}) > {column.max_length} THEN 'max_length:{c}' END")
+        if column.value_range is not None:
+            lo, hi = column.value_range
+            tags.append(f"CASE WHEN {c} < {lo} OR {c} > {hi} THEN 'range:{c}' END")
+    return f"list_sort(list_filter([{', '.join(tags)}], lambda x: x IS NOT NULL))"
+
+
+def _quarantine_sql() -> str:
+    parts = []
+    for name in DIMENSION_ORDER:
+        key = DIM_SPECS[name].natural_key
+        parts.append(f"SELECT '{name}' AS dimension, CAST({key} AS VARCHAR) AS natural_key, "
+                     f"{_reasons_sql(name)} AS reasons FROM ({_CANDIDATES_SQL[name]})")
+    return "SELECT * FROM (" + "\nUNION ALL\n".join(parts) + ") WHERE len(reasons) > 0"
+
+
+QUARANTINE_REJECTED_DIMENSION_ROWS_SQL = _quarantine_sql()
+
+
+def _refresh_sql() -> str:
+    parts = []
+    for name in DIMENSION_ORDER:
+        parts.append(
+            f"SELECT '{name}' AS dimension, count(*) AS candidate_rows, "
+            f"count(*) FILTER (WHERE len({_reasons_sql(name)}) > 0) AS rejected_rows, "
+            f"count(*) FILTER (WHERE len({_reasons_sql(name)}) = 0) AS inserted_rows, "
+            f"count(*) FILTER (WHERE len({_reasons_sql(name)}) = 0) AS total_rows "
+            f"FROM ({_CANDIDATES_SQL[name]})")
+    return "\nUNION ALL\n".join(parts)
+
+
+REFRESH_MART_SQL = _refresh_sql()
+
+
 def rejected_candidates(candidates: DataFrame, spec: TableSpec) -> DataFrame:
     """Candidates breaking at least one rule: dimension, natural key as text, sorted reasons."""
     return (candidates.withColumn("reasons", rejection_reasons(spec))
