@@ -210,3 +210,23 @@ def test_calendar_labels_in_spanish(spark):
     days = spark.createDataFrame([(dt.date(2006, 6, 30),), (dt.date(2006, 1, 1),)], "id_fecha date")
     got = sorted((r.mes, r.dia_semana) for r in calendar_labels(days, "es").collect())
     assert got == [("enero", "domingo"), ("junio", "viernes")]
+
+
+def test_views_answer_ad_hoc_sql(spark, sf001):
+    from ventamart.plans.dimensions import register_calendar_view
+    from ventamart.sources import register_views
+    register_views(spark, sf001, prefix="t_")
+    register_calendar_view(SalesSource(spark, sf001), "t_calendar")
+    sql = """
+        SELECT date_format(d.fecha, 'EEEE') AS dia_semana, sum(dd.cantidad * dd.prec_unit) AS venta
+        FROM t_documento d JOIN t_detadoc dd
+          ON upper(rtrim(d.documento)) = upper(rtrim(dd.documento))
+         AND upper(rtrim(d.tipo_doc)) = upper(rtrim(dd.tipo_doc))
+        JOIN t_producto p ON upper(rtrim(p.producto)) = upper(rtrim(dd.producto))
+        WHERE d.fecha >= TIMESTAMP_NTZ'2006-01-01 00:00:00' AND d.fecha < TIMESTAMP_NTZ'2006-04-01 00:00:00'
+          AND upper(rtrim(p.marca)) = 'M1'
+        GROUP BY 1 ORDER BY 2 DESC LIMIT 3"""
+    via_sql = [tuple(r) for r in spark.sql(sql).collect()]
+    via_api = [tuple(r) for r in reports.top_weekdays_by_sales(spark, sf001).collect()]
+    assert via_sql == via_api
+    assert spark.table("t_calendar").count() == calendar_from_dates_df(SalesSource(spark, sf001)).count()

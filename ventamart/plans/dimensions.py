@@ -135,6 +135,14 @@ def calendar_from_dates_df(src: SalesSource, lang: str = "en") -> DataFrame:
     return calendar_labels(calendar_dates(src), lang)
 
 
+def register_calendar_view(src: SalesSource, name: str = "v_datos_dim_tiempo",
+                           lang: str = "en") -> DataFrame:
+    """Register the sparse calendar as a temporary view (the time load's source)."""
+    calendar = calendar_from_dates_df(src, lang)
+    calendar.createOrReplaceTempView(name)
+    return calendar
+
+
 def time_candidates(src: SalesSource, lang: str = "en") -> DataFrame:
     return calendar_from_dates_df(src, lang)
 

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .schemas import SOURCE_SCHEMAS
+from .schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 
 
 def table_path(root: str, name: str) -> str:
@@ -85,3 +85,15 @@ class SalesSource:
     @cached_property
     def multitabla(self) -> DataFrame:
         return self.table("multitabla")
+
+
+def register_views(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
+    """Register the twelve source tables as temporary views for ad-hoc SQL.
+
+    Views are lazy: each query scans only the columns and row groups it needs.
+    """
+    names = []
+    for name in SOURCE_TABLES:
+        read_table(spark, root, name).createOrReplaceTempView(f"{prefix}{name}")
+        names.append(f"{prefix}{name}")
+    return names
