@@ -658,3 +658,41 @@ SELECT fecha, CAST(venta_dia AS DECIMAL(38,4)) AS venta_dia,
 FROM d
 """
 
+
+
+# ------------------------------------------------------------------ credit notes
+
+def credit_note_ratio_by_customer_df(src: SalesSource) -> DataFrame:
+    """Per customer and year: invoiced amount, credit-note amount and their ratio."""
+    per_doc = line_totals_per_document(lines(src))
+    docs = (headers(src).filter(F.col("cliente").isNotNull())
+            .select(*DOC_KEY, "cli_k", F.year("fecha").alias("anual")))
+    credit = F.col("tipo_k") == "NC"
+    g = (per_doc.join(docs, DOC_KEY)
+         .groupBy(F.col("cli_k").alias("cliente"), "anual")
+         .agg(F.sum(F.when(~credit, F.col("venta"))).alias("facturado"),
+              (-F.sum(F.when(credit, F.col("venta")))).alias("notas_credito")))
+    ratio = F.when(F.col("facturado") != 0,
+                   F.col("notas_credito").cast("double") / F.col("facturado").cast("double"))
+    return g.withColumn("ratio", ratio)
+
+
+def credit_note_ratio_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credit notes as a share of invoiced sales, per customer and year, to spot unusual returns."""
+    return credit_note_ratio_by_customer_df(SalesSource(spark, source_dir))
+
+
+CREDIT_NOTE_RATIO_BY_CUSTOMER_SQL = f"""
+WITH l AS (
+  SELECT upper(rtrim(d.cliente)) AS cliente, CAST(year(d.fecha) AS INTEGER) AS anual,
+         upper(rtrim(d.tipo_doc)) AS tk, de.cantidad * de.prec_unit AS importe
+  FROM detadoc de JOIN documento d ON {_doc_join_sql()}
+  WHERE d.cliente IS NOT NULL)
+SELECT cliente, anual,
+       CAST(sum(importe) FILTER (WHERE tk <> 'NC') AS DECIMAL(38,4)) AS facturado,
+       CAST(-sum(importe) FILTER (WHERE tk = 'NC') AS DECIMAL(38,4)) AS notas_credito,
+       CASE WHEN sum(importe) FILTER (WHERE tk <> 'NC') <> 0 THEN
+         CAST(-sum(importe) FILTER (WHERE tk = 'NC') AS DOUBLE)
+         / CAST(sum(importe) FILTER (WHERE tk <> 'NC') AS DOUBLE) END AS ratio
+FROM l GROUP BY 1, 2
+"""

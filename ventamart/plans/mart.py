@@ -439,3 +439,16 @@ def sales_by_category_and_year(spark: SparkSession, location: str) -> DataFrame:
             .groupBy("anual", "categoria", "ciudad")
             .agg(F.sum("importe").alias("venta"), F.count(F.lit(1)).alias("lineas"),
                  F.countDistinct("key_cliente").alias("clientes")))
+
+
+def dimension_key_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """Per dimension: fact rows, rows whose surrogate key resolved, and the resolved share."""
+    fact = spark.read.parquet(dim_path(location, FACT))
+    keys = [DIM_SPECS[n].key for n in DIMENSION_ORDER]
+    totals = fact.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(k).alias(k) for k in keys])
+    pairs = F.array(*[F.struct(F.lit(n).alias("dimension"), F.col(DIM_SPECS[n].key).alias("resolved"))
+                      for n in DIMENSION_ORDER])
+    return (totals.select(F.col("_rows").alias("fact_rows"), F.explode(pairs).alias("p"))
+            .select("p.dimension", "fact_rows", F.col("p.resolved").alias("resolved_rows"),
+                    F.when(F.col("fact_rows") > 0,
+                           F.col("p.resolved") / F.col("fact_rows")).alias("resolved_share")))
