@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.draws import Draws, maybe
 from ..operators.integrity import orphan_counts
-from ..operators.parents import index_parents, sample_parent, take_parents
+from ..operators.parents import ParentIndex, index_parents, sample_parent, take_parents
 from ..session import new_work_location
 from ..sources import SalesSource
 
@@ -129,8 +129,8 @@ def _ts(value: str):
 
 # ------------------------------------------------------------------ word pools
 
-def word_pool(words: DataFrame) -> tuple[DataFrame, int]:
-    """Distinct words numbered 1..m (``_pidx``), and m."""
+def word_pool(words: DataFrame) -> ParentIndex:
+    """Distinct words numbered 1..m (``_pidx``)."""
     distinct = words.select(F.col("word")).filter(F.col("word").isNotNull()).distinct()
     return index_parents(distinct, "word")
 
@@ -155,13 +155,12 @@ def brand_words(src: SalesSource) -> DataFrame:
             .filter(F.col("word").rlike(_CAPITALIZED)))
 
 
-def _pick_word(df: DataFrame, pool: tuple[DataFrame, int], draws: Draws, column: str,
+def _pick_word(df: DataFrame, pool: ParentIndex, draws: Draws, column: str,
                out: str) -> DataFrame:
-    words, m = pool
-    if m == 0:
+    if pool.count == 0:
         return df.withColumn(out, F.lit("Nuevo"))
-    return sample_parent(df, draws.index(column, m), words.withColumnRenamed("word", out),
-                         "word", [out])
+    renamed = ParentIndex(pool.rows.withColumnRenamed("word", out), pool.count, out, False)
+    return sample_parent(df, draws.index(column, pool.count), renamed, [out])
 
 
 def _person_name(df: DataFrame, pool, draws: Draws, gender_col: str, out: str) -> DataFrame:
@@ -265,17 +264,17 @@ class PharmacyGenerator:
             price.alias("precio_unitario_venta"))
 
     # -------------------------------------------------------------- G5..G10
-    def _staff_with(self, cargos: list[str]) -> tuple[DataFrame, int]:
+    def _staff_with(self, cargos: list[str]) -> ParentIndex:
         staff = self.table("personal").filter(F.col("cargo").isin(cargos)).select("personal_id")
         return index_parents(staff, "personal_id")
 
     def gen_ordenes_compra(self) -> DataFrame:
         d = self.draws("ordenes_compra", "orden_id")
-        issuers, m = self._staff_with(["Farmacéutico", "Administrativo"])
-        if m == 0:
+        issuers = self._staff_with(["Farmacéutico", "Administrativo"])
+        if issuers.count == 0:
             return self.spark.createDataFrame([], ORDENES_SCHEMA)
         base = _range(self.spark, self.sizes["ordenes_compra"], "orden_id")
-        with_staff = sample_parent(base, d.index("personal", m), issuers, "personal_id",
+        with_staff = sample_parent(base, d.index("personal", issuers.count), issuers,
                                    ["personal_id"])
         as_of = _date(self.as_of)
         issued = d.date_between("emision", F.add_months(as_of, -24), as_of)
@@ -287,15 +286,15 @@ class PharmacyGenerator:
 
     def gen_detalle_ordenes_compra(self) -> DataFrame:
         d = self.draws("detalle_ordenes_compra", "detalle_orden_id")
-        orders, n_orders = index_parents(self.table("ordenes_compra").select("orden_id"), "orden_id")
-        meds, n_meds = index_parents(
+        orders = index_parents(self.table("ordenes_compra").select("orden_id"), "orden_id")
+        meds = index_parents(
             self.table("medicamentos").select("medicamento_id", "costo_unitario_ultima_compra"),
             "medicamento_id")
-        if n_orders == 0 or n_meds == 0:
+        if orders.count == 0 or meds.count == 0:
             return self.spark.createDataFrame([], DETALLE_ORDENES_SCHEMA)
         base = _range(self.spark, self.sizes["detalle_ordenes_compra"], "detalle_orden_id")
-        rows = sample_parent(base, d.index("orden", n_orders), orders, "orden_id", ["orden_id"])
-        rows = sample_parent(rows, d.index("medicamento", n_meds), meds, "medicamento_id",
+        rows = sample_parent(base, d.index("orden", orders.count), orders, ["orden_id"])
+        rows = sample_parent(rows, d.index("medicamento", meds.count), meds,
                              ["medicamento_id", "costo_unitario_ultima_compra"])
         qty = d.integer("cantidad", 10, 500).cast("int")
         unit = F.col("costo_unitario_ultima_compra") * d.factor("factor", 900, 1100)
@@ -307,12 +306,12 @@ class PharmacyGenerator:
     def gen_recepciones(self) -> DataFrame:
         d = self.draws("recepciones", "recepcion_id")
         eligible = self.table("ordenes_compra").filter(F.col("estado").isin(ESTADOS_RECIBIDOS))
-        pharmacists, m = self._staff_with(["Farmacéutico"])
-        if m == 0:
+        pharmacists = self._staff_with(["Farmacéutico"])
+        if pharmacists.count == 0:
             return self.spark.createDataFrame([], RECEPCIONES_SCHEMA)
         taken = take_parents(eligible.select("orden_id"), "orden_id",
                              self.sizes["recepciones"], "recepcion_id")
-        rows = sample_parent(taken, d.index("personal", m), pharmacists, "personal_id",
+        rows = sample_parent(taken, d.index("personal", pharmacists.count), pharmacists,
                              ["personal_id"])
         guia = F.concat(F.lit("GR-"), d.digits("guia_serie", 1000, 9999), F.lit("-"),
                         d.digits("guia_numero", 100000, 999999))
@@ -331,12 +330,13 @@ class PharmacyGenerator:
         pairs = receipts.join(lines, "orden_id").select(
             "recepcion_id", "detalle_orden_id", "medicamento_id", "cantidad_solicitada")
         pairs = pairs.withColumn("_pair", F.concat_ws(":", "recepcion_id", "detalle_orden_id"))
-        indexed, n_pairs = index_parents(pairs, "_pair")
+        indexed = index_parents(pairs, "_pair")
+        n_pairs = indexed.count
         if n_pairs == 0:
             return self.spark.createDataFrame([], DETALLE_RECEPCIONES_SCHEMA)
         base = _range(self.spark, min(self.sizes["detalle_recepciones"], n_pairs),
                       "detalle_recepcion_id")
-        rows = sample_parent(base, d.index("par", n_pairs), indexed, "_pair",
+        rows = sample_parent(base, d.index("par", n_pairs), indexed,
                              ["recepcion_id", "detalle_orden_id", "medicamento_id",
                               "cantidad_solicitada"])
         q = F.col("cantidad_solicitada")
@@ -361,18 +361,18 @@ class PharmacyGenerator:
 
     def gen_stock(self) -> DataFrame:
         d = self.draws("stock", "draw_id")
-        lots, n_lots = index_parents(
+        lots = index_parents(
             self.table("lotes").filter(F.col("estado") == "Disponible")
             .select("lote_id", "cantidad_inicial"), "lote_id")
-        orgs, n_orgs = index_parents(self.table("organizaciones").select("organizacion_id"),
-                                     "organizacion_id")
-        if n_lots == 0 or n_orgs == 0:
+        orgs = index_parents(self.table("organizaciones").select("organizacion_id"),
+                             "organizacion_id")
+        if lots.count == 0 or orgs.count == 0:
             return self.spark.createDataFrame([], STOCK_SCHEMA)
         draws = _range(self.spark, self.sizes["stock"], "draw_id")
-        picked = sample_parent(draws, d.index("lote", n_lots), lots, "lote_id",
+        picked = sample_parent(draws, d.index("lote", lots.count), lots,
                                ["lote_id", "cantidad_inicial"])
-        picked = sample_parent(picked, d.index("organizacion", n_orgs), orgs,
-                               "organizacion_id", ["organizacion_id"])
+        picked = sample_parent(picked, d.index("organizacion", orgs.count), orgs,
+                               ["organizacion_id"])
         # A pair already drawn is skipped: keep each pair's first draw.
         first = (picked.groupBy("lote_id", "organizacion_id")
                  .agg(F.min("draw_id").alias("draw_id"),
@@ -384,16 +384,13 @@ class PharmacyGenerator:
     # -------------------------------------------------------------- G11, G12
     def gen_recetas(self) -> DataFrame:
         d = self.draws("recetas", "receta_id")
-        patients, n_pat = index_parents(self.table("pacientes").select("paciente_id"),
-                                        "paciente_id")
-        doctors, n_doc = self._staff_with(["Médico"])
-        if n_pat == 0 or n_doc == 0:
+        patients = index_parents(self.table("pacientes").select("paciente_id"), "paciente_id")
+        doctors = self._staff_with(["Médico"])
+        if patients.count == 0 or doctors.count == 0:
             return self.spark.createDataFrame([], RECETAS_SCHEMA)
         base = _range(self.spark, self.sizes["recetas"], "receta_id")
-        rows = sample_parent(base, d.index("paciente", n_pat), patients, "paciente_id",
-                             ["paciente_id"])
-        rows = sample_parent(rows, d.index("personal", n_doc), doctors, "personal_id",
-                             ["personal_id"])
+        rows = sample_parent(base, d.index("paciente", patients.count), patients, ["paciente_id"])
+        rows = sample_parent(rows, d.index("personal", doctors.count), doctors, ["personal_id"])
         as_of = _date(self.as_of)
         return rows.select(
             "receta_id", "paciente_id", "personal_id",
@@ -403,15 +400,14 @@ class PharmacyGenerator:
 
     def gen_detalle_recetas(self) -> DataFrame:
         d = self.draws("detalle_recetas", "detalle_receta_id")
-        recipes, n_rec = index_parents(self.table("recetas").select("receta_id"), "receta_id")
-        meds, n_meds = index_parents(self.table("medicamentos").select("medicamento_id"),
-                                     "medicamento_id")
-        if n_rec == 0 or n_meds == 0:
+        recipes = index_parents(self.table("recetas").select("receta_id"), "receta_id")
+        meds = index_parents(self.table("medicamentos").select("medicamento_id"),
+                             "medicamento_id")
+        if recipes.count == 0 or meds.count == 0:
             return self.spark.createDataFrame([], DETALLE_RECETAS_SCHEMA)
         base = _range(self.spark, self.sizes["detalle_recetas"], "detalle_receta_id")
-        rows = sample_parent(base, d.index("receta", n_rec), recipes, "receta_id", ["receta_id"])
-        rows = sample_parent(rows, d.index("medicamento", n_meds), meds, "medicamento_id",
-                             ["medicamento_id"])
+        rows = sample_parent(base, d.index("receta", recipes.count), recipes, ["receta_id"])
+        rows = sample_parent(rows, d.index("medicamento", meds.count), meds, ["medicamento_id"])
         return rows.select(
             "detalle_receta_id", "receta_id", "medicamento_id",
             d.integer("cantidad", 1, 30).cast("int").alias("cantidad"),
