@@ -1,4 +1,7 @@
-"""Build small source folders from hand-written rows."""
+"""Build small source folders from hand-written rows.
+
+All names, codes and amounts in these rows are made up for the tests.
+"""
 
 from __future__ import annotations
 

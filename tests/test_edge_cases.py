@@ -1,4 +1,7 @@
-"""Hand-computed answers on tiny sources, including odd rows (nulls, case, spaces, ties)."""
+"""Hand-computed answers on tiny sources, including odd rows (nulls, case, spaces, ties).
+
+The customers, documents and amounts here are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal
