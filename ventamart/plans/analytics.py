@@ -470,10 +470,9 @@ FROM documento GROUP BY 1
 
 def _open_installments(src: SalesSource, as_of: str) -> DataFrame:
     cut = date_literal(as_of)
-    inst = src.cronograma.distinct()
+    inst = src.keyed("cronograma").distinct()
     return (inst.filter(F.col("fepago").isNull() | (F.to_date("fepago") > cut))
-            .select("*", canon("documento").alias("doc_k"), canon("tipo_doc").alias("tipo_k"),
-                    F.datediff(cut, F.col("fecha_vence")).alias("dias")))
+            .select("*", F.datediff(cut, F.col("fecha_vence")).alias("dias")))
 
 
 def _aging_band(dias) -> F.Column:
@@ -542,9 +541,8 @@ WHERE c.credito = true AND c.saldo > 0
 
 
 def payment_punctuality_by_customer_df(src: SalesSource) -> DataFrame:
-    paid = (src.cronograma.filter(F.col("fepago").isNotNull()).distinct()
-            .select(canon("documento").alias("doc_k"), canon("tipo_doc").alias("tipo_k"),
-                    F.datediff(F.to_date("fepago"), F.col("fecha_vence")).alias("dias")))
+    paid = (src.keyed("cronograma").filter(F.col("fepago").isNotNull()).distinct()
+            .select(*DOC_KEY, F.datediff(F.to_date("fepago"), F.col("fecha_vence")).alias("dias")))
     docs = headers(src).select(*DOC_KEY, "cli_k")
     return (paid.join(docs, DOC_KEY)
             .groupBy(F.col("cli_k").alias("cliente"))

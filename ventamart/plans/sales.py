@@ -9,6 +9,9 @@ Scale notes: ``detadoc`` (lines) and ``documento`` (headers) both grow with the
 data; their join is a shuffle join on the document key. Reports that aggregate
 header attributes first aggregate lines per document key (a map-side partial
 aggregation), so the join shuffles one row per document instead of one per line.
+Read from a bucketed catalog (``catalog:<database>``, see
+``sources.staging``), the key columns are the stored bucket columns and neither
+the aggregation nor the join shuffles at all.
 Lookup tables (zone, city, brand, line, supplier, staff, code table) are small
 fixed tables; Spark broadcasts them from their file-size statistics and adaptive
 execution confirms that choice from runtime sizes.
@@ -27,10 +30,8 @@ DOC_KEY = ["doc_k", "tipo_k"]
 
 def headers(src: SalesSource) -> DataFrame:
     """``documento`` with canonical document, type, customer and staff keys."""
-    return src.documento.select(
+    return src.keyed("documento").select(
         "*",
-        canon("documento").alias("doc_k"),
-        canon("tipo_doc").alias("tipo_k"),
         canon("cliente").alias("cli_k"),
         canon("personal").alias("per_k"),
     )
@@ -38,10 +39,8 @@ def headers(src: SalesSource) -> DataFrame:
 
 def lines(src: SalesSource) -> DataFrame:
     """``detadoc`` with canonical document, type and product keys and the line amount."""
-    return src.detadoc.select(
+    return src.keyed("detadoc").select(
         "*",
-        canon("documento").alias("doc_k"),
-        canon("tipo_doc").alias("tipo_k"),
         canon("producto").alias("prod_k"),
         amount().alias("importe"),
     )

@@ -1,13 +1,25 @@
-"""Reading the sales source: one Parquet table per source table under a root folder."""
+"""Reading the sales source: Parquet tables under a root folder, or a bucketed catalog.
+
+A root of the form ``catalog:<database>`` names tables staged by
+:func:`ventamart.sources.staging.stage_bucketed`: headers, lines and installments
+stored bucketed on their canonical document key, so joins and aggregations on
+that key read co-located buckets instead of shuffling.
+"""
 
 from __future__ import annotations
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 
+CATALOG_PREFIX = "catalog:"
+# Tables keyed by document; bucketed staging stores their canonical key columns.
+DOCUMENT_KEYED = ("documento", "detadoc", "cronograma")
+DOC_KEY_COLUMNS = ("doc_k", "tipo_k")
+
 
 def table_path(root: str, name: str) -> str:
     """Location of one source table: ``<root>/<name>.parquet`` (a file or a folder)."""
@@ -34,10 +46,28 @@ class SalesSource:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.database = root[len(CATALOG_PREFIX):] if root.startswith(CATALOG_PREFIX) else None
 
     def table(self, name: str) -> DataFrame:
+        """A source table with exactly its declared columns."""
+        if self.database:
+            return self.spark.table(f"{self.database}.{name}").select(
+                *SOURCE_SCHEMAS[name].fieldNames())
         return read_table(self.spark, self.root, name)
 
+    def keyed(self, name: str) -> DataFrame:
+        """A document-keyed table plus its canonical key columns ``doc_k`` and ``tipo_k``.
+
+        From a bucketed catalog the stored key columns are used, which keeps the
+        bucketing visible to the planner; otherwise they are computed.
+        """
+        if self.database and name in DOCUMENT_KEYED:
+            return self.spark.table(f"{self.database}.{name}").select(
+                *SOURCE_SCHEMAS[name].fieldNames(), *DOC_KEY_COLUMNS)
+        return self.table(name).select(
+            "*", F.upper(F.rtrim("documento")).alias("doc_k"),
+            F.upper(F.rtrim("tipo_doc")).alias("tipo_k"))
+
     @cached_property
     def documento(self) -> DataFrame:
         return self.table("documento")
