@@ -233,3 +233,12 @@ def test_views_answer_ad_hoc_sql(spark, sf001):
     via_api = [tuple(r) for r in reports.top_weekdays_by_sales(spark, sf001).collect()]
     assert via_sql == via_api
     assert spark.table("t_calendar").count() == calendar_from_dates_df(SalesSource(spark, sf001)).count()
+
+
+def test_command_line_runner_writes_a_job_result(spark, sf0001, scratch_dir, capsys):
+    from ventamart.__main__ import job_registry, main
+    assert len(job_registry()) >= 70
+    out = f"{scratch_dir}/weekdays"
+    assert main(["top_weekdays_by_sales", sf0001, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 3
+    assert main(["--list"]) == 0 and "refresh_mart" in capsys.readouterr().out

@@ -694,3 +694,28 @@ SELECT cliente, anual,
          / CAST(sum(importe) FILTER (WHERE tk <> 'NC') AS DOUBLE) END AS ratio
 FROM l GROUP BY 1, 2
 """
+
+
+# Jobs of this module runnable as ``job(spark, source_dir)``.
+JOB_NAMES = (
+    "sales_by_month_and_line",
+    "sales_by_city_and_year",
+    "top_products_by_revenue_per_year",
+    "top_customers_per_zone",
+    "salesperson_sales_ranking",
+    "supplier_sales_share",
+    "brand_sales_year_over_year",
+    "monthly_sales_rollup",
+    "customer_first_purchase_cohorts",
+    "nps_by_month",
+    "nps_by_store",
+    "delivery_efficiency_by_month",
+    "satisfaction_by_delay_band",
+    "receivables_aging",
+    "overdue_credit_customers",
+    "payment_punctuality_by_customer",
+    "customer_rfm",
+    "inactive_customers",
+    "daily_sales_running_total",
+    "credit_note_ratio_by_customer",
+)

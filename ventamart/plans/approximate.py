@@ -108,3 +108,12 @@ def stratified_document_sample(spark: SparkSession, source_dir: str, fraction: f
     """A reproducible one-percent sample of headers, exact in size per (year, type) stratum."""
     return stratified_document_sample_df(SalesSource(spark, source_dir), fraction, seed)
 
+
+# Jobs of this module runnable as ``job(spark, source_dir)``.
+JOB_NAMES = (
+    "approx_distinct_customers_by_month",
+    "approx_ticket_quantiles_by_zone",
+    "approx_heavy_hitter_products",
+    "approx_delivery_delay_quantiles",
+    "stratified_document_sample",
+)

@@ -111,3 +111,10 @@ def frequent_product_sets(spark: SparkSession, source_dir: str,
                           min_support: float = 0.005) -> DataFrame:
     """All sets of products bought together on at least half a percent of documents."""
     return frequent_product_sets_df(SalesSource(spark, source_dir), min_support)
+
+
+# Jobs of this module runnable as ``job(spark, source_dir)``.
+JOB_NAMES = (
+    "product_pair_copurchase",
+    "frequent_product_sets",
+)

@@ -545,3 +545,20 @@ def pharmacy_orphan_counts(spark: SparkSession, location: str) -> DataFrame:
         out = counts if out is None else out.unionByName(counts)
     return out.drop("orphan_keys")
 
+
+# Jobs of this module runnable as ``job(spark, source_dir)``.
+JOB_NAMES = (
+    "gen_organizations",
+    "gen_staff",
+    "gen_patients",
+    "gen_medicines",
+    "gen_purchase_orders",
+    "gen_purchase_order_lines",
+    "gen_receipts",
+    "gen_receipt_lines",
+    "gen_lots",
+    "gen_stock",
+    "gen_prescriptions",
+    "gen_prescription_lines",
+    "populate_pharmacy_database",
+)

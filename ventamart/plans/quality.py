@@ -291,3 +291,14 @@ def _ingest_sql() -> str:
 
 
 INGEST_SALES_SOURCE_SQL = _ingest_sql()
+
+
+# Jobs of this module runnable as ``job(spark, source_dir)``.
+JOB_NAMES = (
+    "null_profile_sales_source",
+    "orphan_document_lines",
+    "repeated_document_lines",
+    "inconsistent_code_spellings",
+    "referential_integrity_report",
+    "ingest_sales_source",
+)

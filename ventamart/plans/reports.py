@@ -326,3 +326,18 @@ FROM documento d LEFT JOIN (
   FROM detadoc GROUP BY 1, 2) l
 ON l.dk = upper(rtrim(d.documento)) AND l.tk = upper(rtrim(d.tipo_doc))
 """
+
+
+# Jobs of this module runnable as ``job(spark, source_dir)``.
+JOB_NAMES = (
+    "lines_in_amount_band",
+    "customer_purchases_in_months",
+    "sales_detail_for_year",
+    "sales_detail_for_year_by_doc_type",
+    "credit_customers_with_balance",
+    "customer_classification",
+    "weekday_sales_above",
+    "top_weekdays_by_sales",
+    "weekday_sales_by_brand_quarter",
+    "document_totals",
+)
