@@ -10,6 +10,7 @@ from ventamart.operators.indexing import with_row_index
 from ventamart.operators.integrity import find_orphans, orphan_counts
 from ventamart.operators.ranking import global_rank, top_k_with_ties
 from ventamart.operators.sampling import stratified_exact_sample
+from ventamart.operators.skew import hot_keys, salted_lookup_join
 from ventamart.plans import analytics, reports
 
 
@@ -84,3 +85,14 @@ def test_repeat_rows_in_chunks(spark):
     df = spark.createDataFrame([("a", 7), ("b", 0), ("c", 3), ("d", 25)], "k string, n long")
     got = sorted(r.k for r in repeat_rows(df, "n", chunk=4).collect())
     assert got == ["a"] * 7 + ["c"] * 3 + ["d"] * 25
+
+
+def test_salted_lookup_join_equals_plain_join(spark):
+    rows = [("hot", i) for i in range(300)] + [("c", i) for i in range(5)] + [(None, 1), ("z", 2)]
+    big = spark.createDataFrame(rows, "k string, v int")
+    lookup = spark.createDataFrame([("hot", 10), ("c", 20), ("y", 30)], "k string, w int")
+    hot = hot_keys(big.select("k"), "k", share=0.5)
+    assert [r.k for r in hot.collect()] == ["hot"]
+    got = sorted(map(tuple, salted_lookup_join(big, lookup, "k", hot, salts=4).collect()), key=str)
+    want = sorted(map(tuple, big.join(lookup, "k", "left").collect()), key=str)
+    assert got == want

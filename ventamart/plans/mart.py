@@ -21,6 +21,7 @@ from ..operators.loading import (
 )
 from ..operators.indexing import stable
 from ..operators.rules import RuleViolation, TableSpec, check_constraints, rejection_reasons
+from ..operators.skew import hot_keys, salted_lookup_join
 from ..session import new_work_location
 from ..sources import SalesSource
 from .dimensions import CANDIDATES, DIM_SPECS, calendar_from_dates_df
@@ -399,15 +400,29 @@ def _dim_lookup(spark: SparkSession, location: str, name: str, key_expr, alias:
 
 
 def sales_fact_df(spark: SparkSession, src: SalesSource, location: str) -> DataFrame:
-    """Every line with a header, with the surrogate keys of its six dimensions."""
+    """Every line with a header, with the surrogate keys of its six dimensions.
+
+    The customer and product lookups are salted joins: a customer or product
+    holding a large share of the lines is spread over many tasks. Hot keys come
+    from one column of the source tables (documents per customer, lines per
+    product), not from the joined lines.
+    """
     h = headers(src).select(*DOC_KEY, F.to_date("fecha").alias("_fecha"), "cli_k", "per_k",
                             delivery_delay().alias("_plazo"), F.col("satisfaccion").alias("_sat"))
     ln = lines(src).select("documento", "tipo_doc", "item", "cantidad", "importe", *DOC_KEY,
                            "prod_k")
-    joined = (ln.join(h, DOC_KEY)
+    hot_customers = hot_keys(headers(src).select("cli_k"), "cli_k")
+    hot_products = hot_keys(lines(src).select("prod_k"), "prod_k")
+    line_hash = [F.col("doc_k"), F.col("tipo_k"), F.col("item"), F.col("prod_k")]
+    with_header = ln.join(h, DOC_KEY)
+    with_customer = salted_lookup_join(
+        with_header, _dim_lookup(spark, location, "dim_cliente", canon, "cli_k"), "cli_k",
+        hot_customers, row_hash=line_hash)
+    with_product = salted_lookup_join(
+        with_customer, _dim_lookup(spark, location, "dim_producto", canon, "prod_k"), "prod_k",
+        hot_products, row_hash=line_hash)
+    joined = (with_product
               .join(_dim_lookup(spark, location, "dim_tiempo", _same, "_fecha"), "_fecha", "left")
-              .join(_dim_lookup(spark, location, "dim_cliente", canon, "cli_k"), "cli_k", "left")
-              .join(_dim_lookup(spark, location, "dim_producto", canon, "prod_k"), "prod_k", "left")
               .join(_dim_lookup(spark, location, "dim_organizacion", canon, "per_k"), "per_k", "left")
               .join(_dim_lookup(spark, location, "dim_eficiencia", _same, "_plazo"), "_plazo", "left")
               .join(_dim_lookup(spark, location, "dim_satisfaccion", _same, "_sat"), "_sat", "left"))
