@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .indexing import with_row_index
+from .indexing import stable, with_row_index
 
 # Salt buckets for the first ranking phase of ``top_k_with_ties``.
 DEFAULT_SALT_BUCKETS = 64
@@ -41,8 +41,11 @@ def global_rank(df: DataFrame, value_col: str, rank_col: str = "rank") -> DataFr
     Uses a distributed sort and dense row index rather than a single-partition
     window: the rank of a value is the smallest row number among its rows.
     """
-    valued = df.filter(F.col(value_col).isNotNull())
+    # Materialize the input once: the sort's sampling, the numbering and the final
+    # join all read it.
+    base = stable(df)
+    valued = base.filter(F.col(value_col).isNotNull())
     indexed = with_row_index(valued.select(value_col), "_idx",
                              order_by=[F.col(value_col).desc()])
     first_index = indexed.groupBy(value_col).agg(F.min("_idx").cast("int").alias(rank_col))
-    return df.join(first_index, value_col, "left")
+    return base.join(first_index, value_col, "left")
