@@ -96,3 +96,12 @@ def test_salted_lookup_join_equals_plain_join(spark):
     got = sorted(map(tuple, salted_lookup_join(big, lookup, "k", hot, salts=4).collect()), key=str)
     want = sorted(map(tuple, big.join(lookup, "k", "left").collect()), key=str)
     assert got == want
+
+
+def test_sample_short_strata_fall_back_to_all_rows(spark):
+    rows = [(i, "x" if i % 3 else None) for i in range(600)]
+    df = spark.createDataFrame(rows, "id int, s string")
+    sample = stratified_exact_sample(df, [F.col("s")], 0.05, seed=5, key_cols=["id"], slack=-1000.0)
+    sizes = {r.s: r["count"] for r in sample.groupBy("s").count().collect()}
+    assert sizes == {"x": round(0.05 * 400), None: round(0.05 * 200)}
+    assert sample.select("id").distinct().count() == sample.count()

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .indexing import with_row_index
+from .indexing import stable, with_row_index
 
 _SPAN = 1 << 62
 
@@ -46,16 +46,20 @@ def stratified_exact_sample(df: DataFrame, strata: list[Column], fraction: float
     expected = F.col("_k") + F.lit(slack) * F.sqrt(F.col("_k")) + F.lit(10)
     sizes = sizes.withColumn(
         "_t", F.least(F.lit(float(_SPAN)), expected / F.col("_n") * F.lit(float(_SPAN))).cast("long"))
+    sizes = stable(sizes)
     joined = _null_safe_join(base, sizes, names)
-    candidates = joined.filter(F.col("_r") <= F.col("_t"))
-    short = (candidates.groupBy(*names).agg(F.count(F.lit(1)).alias("_got"))
-             .join(sizes.select(*names, "_k"), names).filter(F.col("_got") < F.col("_k")))
+    # The candidates (about k per stratum) are materialized once; the shortfall
+    # check and the ranking read them, not the whole input.
+    candidates = stable(joined.filter(F.col("_r") <= F.col("_t")))
+    got = candidates.groupBy(*names).agg(F.count(F.lit(1)).alias("_got"))
+    short = (_null_safe_join(sizes.select(*names, "_k"), got, names, "left")
+             .filter(F.coalesce(F.col("_got"), F.lit(0)) < F.col("_k")))
     if not short.isEmpty():
         # Re-run the short strata without a threshold (keeps every row of them).
         flagged = short.select(*names).withColumn("_all", F.lit(True))
-        candidates = (_null_safe_join(joined, flagged, names, "left")
-                      .filter((F.col("_r") <= F.col("_t")) | F.col("_all").isNotNull())
-                      .drop("_all"))
+        candidates = stable(_null_safe_join(joined, flagged, names, "left")
+                            .filter((F.col("_r") <= F.col("_t")) | F.col("_all").isNotNull())
+                            .drop("_all"))
     ordered = with_row_index(candidates, "_idx",
                              order_by=[*[F.col(n).asc_nulls_first() for n in names], "_r",
                                        *key_cols])

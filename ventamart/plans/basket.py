@@ -22,8 +22,10 @@ MAX_BROADCAST_ITEMS = 200_000
 
 def basket_items(src: SalesSource) -> tuple[DataFrame, DataFrame]:
     """(distinct (basket, product) pairs, baskets): baskets are headers with lines."""
+    # Kept for the jobs' several actions (basket count, item counts, pairs); the
+    # cache holds three narrow columns and recomputes from the source if lost.
     joined = lines(src).select(*DOC_KEY, "prod_k").join(
-        headers(src).select(*DOC_KEY).distinct(), DOC_KEY)
+        headers(src).select(*DOC_KEY).distinct(), DOC_KEY).persist()
     baskets = joined.select(*DOC_KEY).distinct()
     items = joined.filter(F.col("prod_k").isNotNull()).select(*DOC_KEY, "prod_k").distinct()
     return items, baskets
