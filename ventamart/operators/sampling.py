@@ -45,7 +45,9 @@ def stratified_exact_sample(df: DataFrame, strata: list[Column], fraction: float
                          .cast("bigint")))
     expected = F.col("_k") + F.lit(slack) * F.sqrt(F.col("_k")) + F.lit(10)
     sizes = sizes.withColumn(
-        "_t", F.least(F.lit(float(_SPAN)), expected / F.col("_n") * F.lit(float(_SPAN))).cast("long"))
+        "_t", F.greatest(F.lit(0.0), F.least(F.lit(float(_SPAN)),
+                                             expected / F.col("_n") * F.lit(float(_SPAN))))
+        .cast("long"))
     sizes = stable(sizes)
     joined = _null_safe_join(base, sizes, names)
     # The candidates (about k per stratum) are materialized once; the shortfall
