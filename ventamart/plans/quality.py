@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -255,8 +257,8 @@ def ingest_sales_source_to(spark: SparkSession, source_dir: str, staging_dir: st
     """
     validate_schemas(spark, source_dir)
     src = SalesSource(spark, source_dir)
-    results = []
-    for name in SOURCE_TABLES:
+
+    def stage(name: str) -> tuple[str, int, int, int]:
         df = src.table(name)
         bad = None
         for c in REQUIRED_COLUMNS[name]:
@@ -268,7 +270,11 @@ def ingest_sales_source_to(spark: SparkSession, source_dir: str, staging_dir: st
         df.filter(bad).write.mode("overwrite").parquet(rejected_path)
         staged = spark.read.parquet(staged_path).count()
         rejected = spark.read.parquet(rejected_path).count()
-        results.append((name, staged + rejected, rejected, staged))
+        return name, staged + rejected, rejected, staged
+
+    # The twelve tables are independent: stage them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(stage, SOURCE_TABLES))
     return spark.createDataFrame(
         results, "table_name string, rows_read bigint, rows_rejected bigint, rows_staged bigint")
 
