@@ -22,7 +22,7 @@ from ..operators.ranking import global_rank, top_k_with_ties
 from ..sources import SalesSource
 from .sales import (
     DOC_KEY, code_table, customer_geography, headers, line_totals_per_document, lines,
-    product_hierarchy,
+    product_hierarchy, product_sales,
 )
 
 
@@ -34,12 +34,10 @@ def _doc_join_sql(line_alias: str = "de", doc_alias: str = "d") -> str:
 # ------------------------------------------------------------------ monthly sales by line
 
 def sales_by_month_and_line_df(src: SalesSource) -> DataFrame:
+    monthly = product_sales(src, {"anual": F.year("fecha"), "mes": F.month("fecha")})
     hier = product_hierarchy(src).select("prod_k", "linea_desc")
-    per_doc = line_totals_per_document(lines(src).join(hier, "prod_k", "left"), ["linea_desc"])
-    docs = headers(src).select(*DOC_KEY, "fecha")
-    return (per_doc.join(docs, DOC_KEY)
-            .groupBy(F.year("fecha").alias("anual"), F.month("fecha").alias("mes"),
-                     F.col("linea_desc").alias("linea"))
+    return (monthly.join(hier, "prod_k", "left")
+            .groupBy("anual", "mes", F.col("linea_desc").alias("linea"))
             .agg(F.sum("venta").alias("venta"), F.sum("lineas").alias("lineas")))
 
 
@@ -193,11 +191,10 @@ FROM per_person pp LEFT JOIN (
 
 def supplier_sales_share_df(src: SalesSource) -> DataFrame:
     hier = product_hierarchy(src).select("prod_k", "prov_k")
-    per_doc = line_totals_per_document(lines(src).join(hier, "prod_k", "left"), ["prov_k"])
-    with_header = per_doc.join(headers(src).select(*DOC_KEY), DOC_KEY, "left_semi")
+    per_product = product_sales(src).join(hier, "prod_k", "left")
     names = (src.proveedor.groupBy(canon("proveedor").alias("prov_k"))
              .agg(F.min("razon_social").alias("razon_social")))
-    grouped = (with_header.groupBy("prov_k").agg(F.sum("venta").alias("venta"))
+    grouped = (per_product.groupBy("prov_k").agg(F.sum("venta").alias("venta"))
                .join(names, "prov_k", "left")
                .persist())
     # The grand total is one number computed from the (supplier-sized) grouped result.
@@ -230,8 +227,7 @@ FROM s LEFT JOIN (SELECT upper(rtrim(proveedor)) AS pk, min(razon_social) AS raz
 
 def brand_sales_year_over_year_df(src: SalesSource) -> DataFrame:
     prods = src.producto.select(canon("producto").alias("prod_k"), canon("marca").alias("marca"))
-    per_doc = line_totals_per_document(lines(src).join(prods, "prod_k"), ["marca"])
-    yearly = (per_doc.join(headers(src).select(*DOC_KEY, F.year("fecha").alias("anual")), DOC_KEY)
+    yearly = (product_sales(src, {"anual": F.year("fecha")}).join(prods, "prod_k")
               .groupBy("marca", "anual").agg(F.sum("venta").alias("venta")))
     previous = yearly.select(F.col("marca").alias("p_marca"),
                              (F.col("anual") + 1).alias("p_anual"),

@@ -18,7 +18,7 @@ from ..functions import (
 )
 from ..operators.expand import repeat_rows
 from ..sources import SalesSource
-from .sales import DOC_KEY, headers, line_totals_per_document, lines, products
+from .sales import DOC_KEY, headers, line_totals_per_document, lines, product_sales, products
 
 
 # ------------------------------------------------------------------ lines in a band
@@ -273,14 +273,16 @@ TOP_WEEKDAYS_BY_SALES_SQL = ("SELECT * FROM (" + _WEEKDAY_SQL
 
 
 def weekday_sales_by_brand_quarter_df(src: SalesSource) -> DataFrame:
-    """Sales by (brand, year, quarter, weekday) over all data in one pass."""
-    per_doc = line_totals_per_document(_brand_lines(src), ["marca_k"])
-    docs = headers(src).select(*DOC_KEY, "fecha")
-    return (per_doc.join(docs, DOC_KEY)
-            .groupBy(F.col("marca_k").alias("marca"),
-                     F.year("fecha").alias("anual"),
-                     F.quarter("fecha").alias("trimestre"),
-                     weekday_name("fecha").alias("dia_semana"))
+    """Sales by (brand, year, quarter, weekday) over all data in one pass.
+
+    Lines are summed per (year, quarter, weekday, product) before the product
+    lookup, so a hot product reaches that join as a few rows.
+    """
+    per_product = product_sales(src, {"anual": F.year("fecha"), "trimestre": F.quarter("fecha"),
+                                      "dia_semana": weekday_name("fecha")})
+    prods = products(src).select("prod_k", "marca_k")
+    return (per_product.join(prods, "prod_k")
+            .groupBy(F.col("marca_k").alias("marca"), "anual", "trimestre", "dia_semana")
             .agg(F.sum("venta").alias("venta"), F.sum("lineas").alias("lineas")))
 
 

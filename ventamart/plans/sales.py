@@ -19,7 +19,7 @@ execution confirms that choice from runtime sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import amount, canon
@@ -59,6 +59,22 @@ def line_totals_per_document(line_df: DataFrame, extra_keys: list[str] | None =
     )
 
 
+def product_sales(src: SalesSource, header_cols: dict[str, Column] | None = None) -> DataFrame:
+    """Lines with a header, summed per (header attributes, canonical product).
+
+    ``header_cols`` are named expressions over the header (year, month, ...).
+    Aggregating to one row per group and product before any product lookup means
+    a product on a large share of the lines reaches that join as a few rows, not
+    as a hot key.
+    """
+    header_cols = header_cols or {}
+    per_doc = line_totals_per_document(lines(src), ["prod_k"])
+    docs = headers(src).select(*DOC_KEY, *[c.alias(n) for n, c in header_cols.items()])
+    return (per_doc.join(docs, DOC_KEY)
+            .groupBy(*header_cols.keys(), "prod_k")
+            .agg(F.sum("venta").alias("venta"), F.sum("lineas").alias("lineas")))
+
+
 def products(src: SalesSource) -> DataFrame:
     """``producto`` with canonical product and brand keys."""
     return src.producto.select(
