@@ -62,13 +62,17 @@ GROUP BY 1, 2, 3
 
 def sales_by_city_and_year_df(src: SalesSource) -> DataFrame:
     per_doc = line_totals_per_document(lines(src))
+    docs = headers(src).select(*DOC_KEY, F.year("fecha").alias("anual"), "cli_k")
+    # One row per (year, customer) before the customer lookup: a customer holding
+    # many documents reaches that join as a few rows.
+    per_customer = (per_doc.join(docs, DOC_KEY)
+                    .groupBy("anual", "cli_k")
+                    .agg(F.sum("venta").alias("venta"), F.count(F.lit(1)).alias("documentos")))
     geo = customer_geography(src).select("cli_k", "ciudad_nombre")
-    docs = headers(src).select(*DOC_KEY, "fecha", "cli_k")
-    return (per_doc.join(docs, DOC_KEY)
-            .join(geo, "cli_k", "left")
-            .groupBy(F.year("fecha").alias("anual"), F.col("ciudad_nombre").alias("ciudad"))
+    return (per_customer.join(geo, "cli_k", "left")
+            .groupBy("anual", F.col("ciudad_nombre").alias("ciudad"))
             .agg(F.sum("venta").alias("venta"),
-                 F.count(F.lit(1)).alias("documentos"),
+                 F.sum("documentos").alias("documentos"),
                  F.countDistinct("cli_k").alias("clientes")))
 
 
@@ -383,9 +387,12 @@ def nps_by_store_df(src: SalesSource) -> DataFrame:
                                 canon("id_tienda").alias("valor_k"))
     stores = code_table(src, "04").select("valor_k", F.col("valor").alias("id_tienda"),
                                           F.col("descripcion").alias("sucursal"))
-    answers = _answers(src).select("satisfaccion", canon("personal").alias("per_k"))
-    return (answers.join(staff, "per_k", "left").join(stores, "valor_k", "left")
-            .groupBy("id_tienda", "sucursal").agg(*_nps_aggs())
+    # Counted per salesperson first, so a salesperson with many answers reaches
+    # the staff lookup as one row.
+    per_person = (_answers(src).groupBy(canon("personal").alias("per_k")).agg(*_nps_aggs()))
+    return (per_person.join(staff, "per_k", "left").join(stores, "valor_k", "left")
+            .groupBy("id_tienda", "sucursal")
+            .agg(*[F.sum(c).alias(c) for c in ("respuestas", "promotores", "detractores")])
             .withColumn("nps", nps_value("promotores", "detractores", "respuestas")))
 
 
