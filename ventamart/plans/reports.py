@@ -17,6 +17,7 @@ from ..functions import (
     amount, canon, grade_label, in_period, quarter_range, weekday_name, year_range,
 )
 from ..operators.expand import repeat_rows
+from ..operators.skew import hot_keys, salted_lookup_join
 from ..sources import SalesSource
 from .sales import DOC_KEY, headers, line_totals_per_document, lines, product_sales, products
 
@@ -115,9 +116,13 @@ def sales_detail_for_year_df(src: SalesSource, year: int = 2009,
         det = det.drop("tipo_k")
     prod = src.producto.select(canon("producto").alias("prod_k"), "descripcion")
     cust = src.cliente.select(canon("cliente").alias("cli_k"), F.col("nombre").alias("cliente"))
-    return (docs.join(det, keys)
-            .join(prod, "prod_k")
-            .join(cust, "cli_k")
+    # One row per line: the product and customer lookups are salted joins, so a
+    # product or customer on a large share of the lines is spread over many tasks.
+    hot_products = hot_keys(src.detadoc.select(canon("producto").alias("prod_k")), "prod_k")
+    hot_customers = hot_keys(src.documento.select(canon("cliente").alias("cli_k")), "cli_k")
+    pairs = docs.join(det, keys)
+    with_product = salted_lookup_join(pairs, prod, "prod_k", hot_products, how="inner")
+    return (salted_lookup_join(with_product, cust, "cli_k", hot_customers, how="inner")
             .select("documento", "tipo_doc", "producto", "descripcion", "cantidad",
                     (F.col("prec_unit") * F.col("cantidad")).alias("subtotal"),
                     "cliente", "fecha"))
