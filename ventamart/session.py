@@ -18,6 +18,15 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     # Remove checkpoint files once the DataFrames that used them are gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Partition sizing: scans split files into 256 MB input partitions; shuffles
+    # start wide and adaptive execution merges them to ~256 MB, so a partition of
+    # the largest table fits in an executor's memory without spilling.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    # A partition counts as skewed at 5x the median and over 512 MB.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
 }
 
 
