@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -18,12 +20,11 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     # Remove checkpoint files once the DataFrames that used them are gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Partition sizing: scans split files into 256 MB input partitions; shuffles
-    # start wide and adaptive execution merges them to ~256 MB, so a partition of
-    # the largest table fits in an executor's memory without spilling.
+    # Partition sizing: scans split files into 256 MB input partitions and adaptive
+    # execution merges shuffle partitions to ~256 MB, so a partition of the largest
+    # table fits in an executor's memory without spilling.
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
     # A partition counts as skewed at 5x the median and over 512 MB.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
@@ -53,7 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediate tables.
 
     Taken from the session (``SparkContext.getCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting). Raises when neither is set, because a
+    ``spark.checkpoint.dir`` setting). When neither is set, a local-mode session
+    gets a fresh temporary folder and any other session raises, because a
     machine-local folder is not visible to every executor.
     """
     current = spark.sparkContext.getCheckpointDir()
@@ -93,9 +95,6 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    import os
-    import zipfile
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(tempfile.mkdtemp(prefix="ventamart-"), "ventamart.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
