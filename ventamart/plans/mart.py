@@ -22,7 +22,7 @@ from ..operators.loading import (
 from ..operators.indexing import stable
 from ..operators.rules import RuleViolation, TableSpec, check_constraints, rejection_reasons
 from ..operators.skew import hot_keys, salted_lookup_join
-from ..session import new_work_location
+from ..session import new_work_location, shared_dir
 from ..sources import SalesSource
 from .dimensions import CANDIDATES, DIM_SPECS, calendar_from_dates_df
 from .sales import DOC_KEY, headers, lines
@@ -331,6 +331,8 @@ def refresh_mart(spark: SparkSession, source_dir: str, location: str | None = No
     location = location or new_work_location(spark, "mart")
     ensure_mart(spark, location)
     src = SalesSource(spark, source_dir)
+    # Resolve the checkpoint folder once, before the concurrent loads use it.
+    shared_dir(spark)
     with ThreadPoolExecutor(max_workers=len(DIMENSION_ORDER)) as pool:
         outcomes = list(pool.map(lambda n: _refresh_dimension(spark, src, location, n),
                                  DIMENSION_ORDER))
