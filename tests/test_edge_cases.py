@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from ventamart.operators.rules import RuleViolation
 from ventamart.plans import analytics, mart, reports
 from ventamart.plans.dimensions import (
     calendar_from_dates_df, customer_candidates, delivery_efficiency_candidates,
@@ -130,7 +131,7 @@ def test_calendar_labels_and_sparse_days(spark):
 def test_null_document_date_fails_the_time_load(spark, scratch_dir):
     root = make_source(spark, documento=[doc("1", "FA", None), doc("2", "FA", "2006-01-01 00:00:00")])
     mart.ensure_mart(spark, scratch_dir)
-    with pytest.raises(mart.RuleViolation):
+    with pytest.raises(RuleViolation):
         mart.load_dimension(spark, SalesSource(spark, root), scratch_dir, "dim_tiempo")
     assert mart.read_dimension(spark, scratch_dir, "dim_tiempo").count() == 0
 

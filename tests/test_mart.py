@@ -135,3 +135,90 @@ def test_repeated_surrogate_key_is_a_violation(spark):
                                spec.schema(nullable=True))
     got = {(r.column_name, r.rule): r.violations for r in check_stored_table(df, spec).collect()}
     assert got[("key_organizacion", "unique")] == 2
+
+
+def _required(path):
+    """Columns that the stored files of a table declare not null."""
+    import pyarrow.parquet as pq
+    files = [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet")]
+    assert files
+    return [{f.name for f in pq.read_schema(file) if not f.nullable} for file in files]
+
+
+def test_columns_stay_declared_not_null_after_loads_and_a_reset(spark, sf0001, scratch_dir):
+    mart.create_mart(spark, scratch_dir)
+    mart.refresh_mart(spark, sf0001, scratch_dir)
+    for _ in range(2):
+        for name, spec in DIM_SPECS.items():
+            for columns in _required(os.path.join(scratch_dir, name)):
+                assert columns == {spec.key, *spec.attribute_names}
+        mart.reset_mart(spark, scratch_dir)
+
+
+def test_a_load_that_breaks_a_rule_raises(spark, sf0001, scratch_dir):
+    with pytest.raises(RuleViolation):
+        mart.load_dim_delivery_efficiency(spark, sf0001, scratch_dir)
+    assert mart.read_dimension(spark, scratch_dir, "dim_eficiencia").count() == 0
+
+
+def test_star_queries_have_the_facts_totals_and_right_labels(spark, sf0001, scratch_dir):
+    mart.refresh_mart(spark, sf0001, scratch_dir)
+    fact = mart.load_sales_fact(spark, sf0001, scratch_dir)
+    whole = fact.agg(F.sum("importe"), F.count(F.lit(1))).first()
+    # Look every fact row's keys up one by one, without Spark.
+    dims = {n: {r[0]: r for r in mart.read_dimension(spark, scratch_dir, n).collect()}
+            for n in ("dim_cliente", "dim_producto", "dim_tiempo")}
+    label = lambda name, key, column: dims[name][key][column] if key is not None else None
+    by_customer, by_product = {}, {}
+    for r in fact.collect():
+        year = label("dim_tiempo", r.key_tiempo, "anual")
+        group = (year, label("dim_cliente", r.key_cliente, "categoria"),
+                 label("dim_cliente", r.key_cliente, "ciudad"))
+        by_customer.setdefault(group, []).append(r)
+        group = (year, label("dim_tiempo", r.key_tiempo, "trimestre"),
+                 label("dim_producto", r.key_producto, "linea"), label("dim_producto", r.key_producto, "proveedor"))
+        by_product.setdefault(group, []).append(r)
+    total = lambda rows: sum((r.importe for r in rows if r.importe is not None), 0) or None
+    got = mart.sales_by_category_and_year(spark, scratch_dir).collect()
+    assert {(r.anual, r.categoria, r.ciudad): (r.venta or None, r.lineas, r.clientes) for r in got} == {
+        k: (total(v), len(v), len({r.key_cliente for r in v} - {None})) for k, v in by_customer.items()}
+    got = mart.sales_by_product_line_and_quarter(spark, scratch_dir).collect()
+    assert {(r.anual, r.trimestre, r.linea, r.proveedor): (r.venta or None, r.lineas) for r in got} == {
+        k: (total(v), len(v)) for k, v in by_product.items()}
+    assert (sum(r.venta or 0 for r in got), sum(r.lineas for r in got)) == tuple(whole)
+
+
+def test_fact_keys_are_those_of_the_lines_customer_and_product(spark, sf0001, scratch_dir):
+    mart.refresh_mart(spark, sf0001, scratch_dir)
+    fact = mart.load_sales_fact(spark, sf0001, scratch_dir)
+    src = SalesSource(spark, sf0001)
+    code = lambda value: value and value.rstrip(" ").upper()
+    customer = {(code(r.documento), code(r.tipo_doc)): code(r.cliente) for r in src.documento.collect()}
+    products = {}
+    for r in src.detadoc.collect():
+        products.setdefault((code(r.documento), code(r.tipo_doc), r.item), set()).add(code(r.producto))
+    names = {r.key_cliente: code(r.id_cliente)
+             for r in mart.read_dimension(spark, scratch_dir, "dim_cliente").collect()}
+    items = {r.key_producto: code(r.id_producto)
+             for r in mart.read_dimension(spark, scratch_dir, "dim_producto").collect()}
+    for r in fact.collect():
+        doc = (code(r.documento), code(r.tipo_doc))
+        assert r.key_cliente is None or names[r.key_cliente] == customer[doc]
+        assert (r.key_cliente is not None) == (customer[doc] in set(names.values()))
+        assert r.key_producto is None or items[r.key_producto] in products[(*doc, r.item)]
+
+
+def test_command_line_keeps_a_mart(spark, sf0001, scratch_dir, monkeypatch):
+    from ventamart import __main__ as runner
+    monkeypatch.setattr(runner, "build_session", lambda *_: spark)
+    place, out = os.path.join(scratch_dir, "mart"), os.path.join(scratch_dir, "out")
+    for turn in range(2):
+        assert runner.main(["refresh_mart", sf0001, "--location", place, "--output", out]) == 0
+        inserted = sum(r.inserted_rows for r in spark.read.parquet(out).collect())
+        assert (inserted > 0) == (turn == 0)
+    assert runner.main(["load_sales_fact", sf0001, "--location", place, "--output", out]) == 0
+    assert runner.main(["reset_mart", "--location", place, "--output", out]) == 0
+    with pytest.raises(SystemExit):
+        runner.main(["reset_mart"])
+    with pytest.raises(RuleViolation):
+        runner.main(["load_dim_satisfaction", sf0001, "--location", place])

@@ -1,5 +1,6 @@
 """Operators against brute force, and plan checks (pushdown, no Python UDFs, no global windows)."""
 
+import re
 import random
 
 from pyspark.sql import Window
@@ -88,14 +89,16 @@ def test_repeat_rows_in_chunks(spark):
 
 
 def test_salted_lookup_join_equals_plain_join(spark):
-    rows = [("hot", i) for i in range(300)] + [("c", i) for i in range(5)] + [(None, 1), ("z", 2)]
+    rows = [("hot", i) for i in range(300)] + [("c", i) for i in range(5)] + [(None, i) for i in range(150)] + [("z", 2)]
     big = spark.createDataFrame(rows, "k string, v int")
     lookup = spark.createDataFrame([("hot", 10), ("c", 20), ("y", 30)], "k string, w int")
-    hot = hot_keys(big.select("k"), "k", share=0.5)
-    assert [r.k for r in hot.collect()] == ["hot"]
-    got = sorted(map(tuple, salted_lookup_join(big, lookup, "k", hot, salts=4).collect()), key=str)
-    want = sorted(map(tuple, big.join(lookup, "k", "left").collect()), key=str)
-    assert got == want
+    hot = hot_keys(big, "k", rows_per_task=100)["k"]
+    assert sorted(hot, key=str) == [("hot", 3), (None, 2)]
+    for how in ("left", "inner"):
+        joined = salted_lookup_join(big, lookup, "k", hot, how)
+        want = sorted(map(tuple, big.join(lookup, "k", how).collect()), key=str)
+        assert sorted(map(tuple, joined.collect()), key=str) == want
+    assert hot_keys(big, "k")["k"] == []
 
 
 def test_sample_short_strata_fall_back_to_all_rows(spark):
@@ -105,3 +108,27 @@ def test_sample_short_strata_fall_back_to_all_rows(spark):
     sizes = {r.s: r["count"] for r in sample.groupBy("s").count().collect()}
     assert sizes == {"x": round(0.05 * 400), None: round(0.05 * 200)}
     assert sample.select("id").distinct().count() == sample.count()
+
+
+def test_product_reports_shuffle_lines_once(spark, sf001):
+    """Lines move on the document key only; products are looked up after the sums."""
+    from ventamart.plans import analytics, models
+    from ventamart.sources import SalesSource
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        src = SalesSource(spark, sf001)
+        for frame in (reports.weekday_sales_by_brand_quarter_df(src), reports.weekday_sales_df(src),
+                      analytics.sales_by_month_and_line_df(src),
+                      analytics.top_products_by_revenue_per_year_df(src),
+                      analytics.supplier_sales_share(spark, sf001),
+                      analytics.brand_sales_year_over_year(spark, sf001),
+                      models.monthly_quantity(src, "2004-01", "2011-12")):
+            plan = _plan(frame)
+            assert "hashpartitioning(doc_k" in plan
+            for keys in re.findall(r"hashpartitioning\((doc_k[^)]*)\)", plan):
+                assert "prod_k" not in keys
+            # The rows that a product lookup shuffles are sums already.
+            for line in re.findall(r"hashpartitioning\(prod_k.*\n.*", plan):
+                assert "Scan parquet" not in line or "detadoc" not in line
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -1,20 +1,24 @@
 """Command-line runner: ``python -m ventamart <job> <source_dir> [--output PATH]``.
 
 Runs one job over a source folder (or ``catalog:<database>``) and writes its
-result as Parquet to ``--output`` (replacing it), or prints the first rows.
+result as Parquet to ``--output`` (replacing it), or prints the first rows. Jobs
+that keep a mart or a stored table take its folder from ``--location``; the same
+folder again continues where the last run ended. A job that fails (for example
+because candidates break a mart rule) ends with a non-zero exit code.
 ``python -m ventamart --list`` lists the jobs.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from .session import build_session
 
 
 def job_registry() -> dict:
-    """Every job by name, each a function of (spark, source_dir)."""
+    """Every job by name, each a function of spark, and of source_dir, location or both."""
     from .plans import analytics, approximate, basket, mart, models, pharmacy, quality, reports
     from .streaming import jobs as streaming
 
@@ -34,6 +38,13 @@ def job_registry() -> dict:
         "refresh_mart": mart.refresh_mart,
         "check_dimension_constraints": mart.check_dimension_constraints,
         "quarantine_rejected_dimension_rows": mart.quarantine_rejected_dimension_rows,
+        "resume_dim_load": mart.resume_dim_load,
+        "dimension_drift_report": mart.dimension_drift_report,
+        "load_sales_fact": mart.load_sales_fact,
+        "reset_mart": mart.reset_mart,
+        "mart_sales_by_category_and_year": mart.sales_by_category_and_year,
+        "mart_sales_by_product_line_and_quarter": mart.sales_by_product_line_and_quarter,
+        "dimension_key_coverage": mart.dimension_key_coverage,
     })
     return registry
 
@@ -42,6 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m ventamart", description=__doc__)
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("source", nargs="?", help="source folder or catalog:<database>")
+    parser.add_argument("--location", help="folder of the mart or stored tables to work on")
     parser.add_argument("--output", help="write the result here as Parquet (replaced)")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
@@ -52,11 +64,19 @@ def main(argv: list[str] | None = None) -> int:
     if args.list:
         print("\n".join(sorted(registry)))
         return 0
-    if not args.job or not args.source or args.job not in registry:
-        parser.error("give a job from --list and a source")
+    if args.job not in registry:
+        parser.error("give a job from --list")
+    parameters = inspect.signature(registry[args.job]).parameters
+    given = {"source_dir": args.source, "location": args.location}
+    given = {name: value for name, value in given.items() if name in parameters and value}
+    missing = [name for name in ("source_dir", "location") if name in parameters
+               and name not in given and parameters[name].default is inspect.Parameter.empty]
+    if missing:
+        parser.error(f"{args.job} needs " + " and ".join(
+            {"source_dir": "a source", "location": "--location"}[name] for name in missing))
     conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
     spark = build_session(f"ventamart-{args.job}", args.master, conf)
-    result = registry[args.job](spark, args.source)
+    result = registry[args.job](spark, **given)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

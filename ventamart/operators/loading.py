@@ -8,9 +8,12 @@ are never updated or deleted, so a rerun adds nothing.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from ..functions import canon
 from .indexing import indexed_rows, stable, with_row_index
@@ -32,6 +35,18 @@ def read_stored(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.schema(nullable=True)).parquet(path)
 
 
+def declared(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """``df`` in the table's column order, with every column declared not null.
+
+    The rows have passed the not-null rule, so the stand-in values are never stored; they
+    only tell Spark that the columns cannot be null.
+    """
+    stand_in = lambda field: (F.lit(datetime.date(1970, 1, 1)) if isinstance(field.dataType, DateType)
+                              else F.lit(0).cast(field.dataType))
+    return df.select(*[F.coalesce(F.col(field.name).cast(field.dataType), stand_in(field))
+                       .alias(field.name) for field in spec.schema().fields])
+
+
 def next_key(stored: DataFrame, key_col: str) -> int:
     """The surrogate key the next inserted row receives: largest stored key + 1 (1 if empty)."""
     current = stored.agg(F.max(key_col)).first()[0]
@@ -78,7 +93,7 @@ def merge_insert_missing(spark: SparkSession, path: str, spec: TableSpec,
     start = next_key(stored, spec.key)
     keyed, inserted = indexed_rows(new_rows, spec.key, start, materialized=True)
     if inserted:
-        keyed.select(spec.key, *spec.attribute_names).write.mode("append").parquet(path)
+        declared(keyed, spec).write.mode("append").parquet(path)
     return inserted
 
 
@@ -97,4 +112,4 @@ def bulk_append(df: DataFrame, path: str) -> None:
 
 def empty_table(spark: SparkSession, path: str, spec: TableSpec) -> None:
     """Replace a stored table by an empty one with the same schema (keys restart at 1)."""
-    spark.createDataFrame([], spec.schema(nullable=True)).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([], spec.schema()).write.mode("overwrite").parquet(path)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .indexing import stable, with_row_index
+from .skew import small_side
 
 _SPAN = 1 << 62
 
@@ -48,7 +49,7 @@ def stratified_exact_sample(df: DataFrame, strata: list[Column], fraction: float
         "_t", F.greatest(F.lit(0.0), F.least(F.lit(float(_SPAN)),
                                              expected / F.col("_n") * F.lit(float(_SPAN))))
         .cast("long"))
-    sizes = stable(sizes)
+    sizes = small_side(stable(sizes))
     joined = _null_safe_join(base, sizes, names)
     # The candidates (about k per stratum) are materialized once; the shortfall
     # check and the ranking read them, not the whole input.

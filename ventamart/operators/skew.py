@@ -1,50 +1,64 @@
 """Joining a large table to a one-row-per-key lookup when a few keys are hot.
 
-A key holding a large share of the rows (one customer, one product) puts all its
-rows in one task of a shuffle join. Here the hot keys are found first (a count
-per key with map-side partial aggregation, kept when the key holds at least
-``share`` of the rows: at most ``1 / share`` keys, so the list is safe to
-broadcast), rows of a hot key get a salt in ``0..salts-1`` from a hash of their
-own columns, and only the hot keys' lookup rows are replicated once per salt.
-Every other key joins with salt 0, so the lookup grows by at most
-``salts / share`` rows.
+A key holding very many rows (one customer, one product, or no key at all) puts all its
+rows in one task of a shuffle join. Such keys are counted first, over the rows that are
+joined; each gets as many salts as its rows need tasks, its rows spread over them by a
+hash of their columns, and only its lookup row is repeated once per salt. All other keys
+join as they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from math import ceil
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_SALTS = 16
-DEFAULT_SHARE = 0.01
+#: Rows of one key that one task of a join gets at most.
+ROWS_PER_TASK = 1_000_000
+#: Keys that are spread at most, the most frequent first. A key beyond them holds less than
+#: this fraction of all rows, no more than an ordinary partition.
+MAX_HOT_KEYS = 10_000
+#: Tables of at most this many rows are broadcast.
+SMALL_ROWS = 100_000
+
 
+def small_side(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
+    """``df``, marked for broadcasting if it has at most ``max_rows`` rows.
+
+    The rows are counted (up to the limit); a larger table is joined by a shuffle.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
-def hot_keys(keys: DataFrame, key: str, share: float = DEFAULT_SHARE) -> DataFrame:
-    """Keys of ``keys`` (one column) that hold at least ``share`` of its non-null rows."""
-    counts = (keys.filter(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.count(F.lit(1)).alias("_n")))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    return counts.filter(F.col("_n") >= F.lit(share * total)).select(key)
+
+def hot_keys(rows: DataFrame, *keys: str,
+             rows_per_task: int = ROWS_PER_TASK) -> dict[str, list[tuple[str | None, int]]]:
+    """For each key column, its (value, salts) with more than ``rows_per_task`` rows.
+
+    One job with a map-side partial count serves all columns. Null counts as a value.
+    """
+    pairs = F.array(*[F.struct(F.lit(key).alias("name"), F.col(key).alias("value")) for key in keys])
+    counts = (rows.select(F.explode(pairs).alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
+              .filter(F.col("n") > rows_per_task).orderBy(F.desc("n")).limit(MAX_HOT_KEYS).collect())
+    return {key: [(row.pair.value, ceil(row.n / rows_per_task)) for row in counts
+                  if row.pair.name == key] for key in keys}
 
 
-def salted_lookup_join(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame,
-                       how: str = "left", salts: int = DEFAULT_SALTS,
-                       row_hash: list[Column] | None = None) -> DataFrame:
-    """``big.join(lookup, key, how)`` with the rows of ``hot`` keys spread over ``salts`` tasks.
+def salted_lookup_join(big: DataFrame, lookup: DataFrame, key: str,
+                       hot: list[tuple[str | None, int]], how: str = "left") -> DataFrame:
+    """``big.join(lookup, key, how)`` with the rows of ``hot`` (value, salts) spread over tasks.
 
-    ``lookup`` must hold at most one row per key. ``row_hash`` columns choose a
-    row's salt (default: every column of ``big``).
+    ``key`` holds text. ``how`` is ``left`` or ``inner``.
     """
-    flagged_hot = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
-    spread = row_hash or [F.col(c) for c in big.columns]
-    salted_big = (big.join(flagged_hot, key, "left")
-                  .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread),
-                                                                     F.lit(salts)))
-                              .otherwise(F.lit(0)).cast("int"))
-                  .drop("_hot"))
-    salted_lookup = (lookup.join(flagged_hot, key, "left")
-                     .withColumn("_salt", F.explode(
-                         F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                         .otherwise(F.array(F.lit(0)))))
-                     .drop("_hot"))
-    return salted_big.join(salted_lookup, [key, "_salt"], how).drop("_salt")
+    if not hot:
+        return big.join(lookup, key, how)
+    # At most MAX_HOT_KEYS rows: a broadcast of proven size.
+    salts = F.broadcast(big.sparkSession.createDataFrame(hot, "_hot string, _salts int"))
+    number = F.coalesce("_salts", F.lit(1))
+    spread_big = (big.join(salts, F.equal_null(key, "_hot"), "left")
+                  .withColumn("_salt", F.pmod(F.xxhash64(*big.columns), number).cast("int"))
+                  .drop("_hot", "_salts"))
+    spread_lookup = (lookup.join(salts, F.equal_null(key, "_hot"), "left")
+                     .withColumn("_salt", F.explode(F.sequence(F.lit(0), number - 1)))
+                     .drop("_hot", "_salts"))
+    return spread_big.join(spread_lookup, [key, "_salt"], how).drop("_salt")

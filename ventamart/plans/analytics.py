@@ -97,11 +97,8 @@ GROUP BY 1, 2
 # ------------------------------------------------------------------ top products per year
 
 def top_products_by_revenue_per_year_df(src: SalesSource, n: int = 10) -> DataFrame:
-    per_doc = line_totals_per_document(lines(src), ["prod_k"])
-    docs = headers(src).select(*DOC_KEY, F.year("fecha").alias("anual"))
-    sales = (per_doc.join(docs, DOC_KEY)
-             .groupBy("anual", F.col("prod_k").alias("producto"))
-             .agg(F.sum("venta").alias("venta")))
+    sales = product_sales(src, {"anual": F.year("fecha")}).select(
+        "anual", F.col("prod_k").alias("producto"), "venta")
     return top_k_with_ties(sales, ["anual"], "venta", n, key_cols=["producto"])
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import canon, delivery_delay
 from ..operators.sampling import stratified_exact_sample
+from ..operators.skew import hot_keys, salted_lookup_join
 from ..sources import SalesSource
 from .reports import document_totals_df
 
@@ -48,7 +49,8 @@ def approx_ticket_quantiles_by_zone_df(src: SalesSource) -> DataFrame:
         canon("cliente").alias("cli_k"), "total")
     zones = (src.cliente.groupBy(canon("cliente").alias("cli_k"))
              .agg(F.min(canon("zona")).alias("zona")))
-    return (tickets.join(zones, "cli_k", "left")
+    hot = hot_keys(src.documento.select(canon("cliente").alias("cli_k")), "cli_k")["cli_k"]
+    return (salted_lookup_join(tickets, zones, "cli_k", hot)
             .groupBy("zona")
             .agg(F.count(F.lit(1)).alias("tickets"), *_quantiles("total", "decimal(38,4)")))
 

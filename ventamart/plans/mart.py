@@ -8,7 +8,6 @@ surrogate keys after the largest stored key, and stored rows never change.
 
 from __future__ import annotations
 
-import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -20,15 +19,13 @@ from ..operators.loading import (
     empty_table, merge_insert_missing, next_key, read_stored, table_exists,
 )
 from ..operators.indexing import stable
-from ..operators.rules import RuleViolation, TableSpec, check_constraints, rejection_reasons
-from ..operators.skew import hot_keys, salted_lookup_join
+from ..operators.rules import TableSpec, check_constraints, rejection_reasons
+from ..operators.skew import hot_keys, salted_lookup_join, small_side
 from ..session import new_work_location, shared_dir
 from ..sources import SalesSource
 from .dimensions import CANDIDATES, DIM_SPECS, calendar_from_dates_df
 from .sales import DOC_KEY, headers, lines
 
-log = logging.getLogger(__name__)
-
 DIMENSION_ORDER = ("dim_cliente", "dim_eficiencia", "dim_organizacion", "dim_producto",
                    "dim_satisfaccion", "dim_tiempo")
 QUARANTINE = "cuarentena"
@@ -104,12 +101,10 @@ def read_dimension(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 def _load_job(spark: SparkSession, source_dir: str, name: str,
               location: str | None = None) -> DataFrame:
+    """Load one dimension and read it back; a broken rule raises RuleViolation."""
     location = location or new_work_location(spark, "mart")
     ensure_mart(spark, location)
-    try:
-        load_dimension(spark, SalesSource(spark, source_dir), location, name)
-    except RuleViolation as exc:
-        log.error("load of %s failed: %s", name, exc)
+    load_dimension(spark, SalesSource(spark, source_dir), location, name)
     return read_dimension(spark, location, name)
 
 
@@ -405,24 +400,20 @@ def sales_fact_df(spark: SparkSession, src: SalesSource, location: str) -> DataF
     """Every line with a header, with the surrogate keys of its six dimensions.
 
     The customer and product lookups are salted joins: a customer or product
-    holding a large share of the lines is spread over many tasks. Hot keys come
-    from one column of the source tables (documents per customer, lines per
-    product), not from the joined lines.
+    holding very many of the lines is spread over many tasks.
     """
     h = headers(src).select(*DOC_KEY, F.to_date("fecha").alias("_fecha"), "cli_k", "per_k",
                             delivery_delay().alias("_plazo"), F.col("satisfaccion").alias("_sat"))
     ln = lines(src).select("documento", "tipo_doc", "item", "cantidad", "importe", *DOC_KEY,
                            "prod_k")
-    hot_customers = hot_keys(headers(src).select("cli_k"), "cli_k")
-    hot_products = hot_keys(lines(src).select("prod_k"), "prod_k")
-    line_hash = [F.col("doc_k"), F.col("tipo_k"), F.col("item"), F.col("prod_k")]
     with_header = ln.join(h, DOC_KEY)
+    hot = hot_keys(with_header, "cli_k", "prod_k")
     with_customer = salted_lookup_join(
         with_header, _dim_lookup(spark, location, "dim_cliente", canon, "cli_k"), "cli_k",
-        hot_customers, row_hash=line_hash)
+        hot["cli_k"])
     with_product = salted_lookup_join(
         with_customer, _dim_lookup(spark, location, "dim_producto", canon, "prod_k"), "prod_k",
-        hot_products, row_hash=line_hash)
+        hot["prod_k"])
     joined = (with_product
               .join(_dim_lookup(spark, location, "dim_tiempo", _same, "_fecha"), "_fecha", "left")
               .join(_dim_lookup(spark, location, "dim_organizacion", canon, "per_k"), "per_k", "left")
@@ -443,21 +434,47 @@ def load_sales_fact(spark: SparkSession, source_dir: str, location: str) -> Data
 
 # ------------------------------------------------------------------ star queries over the mart
 
+def _fact_sums(spark: SparkSession, location: str, *keys: str) -> DataFrame:
+    """Sales and lines of the fact per combination of surrogate keys."""
+    return spark.read.parquet(dim_path(location, FACT)).groupBy(*keys).agg(
+        F.sum("importe").alias("venta"), F.count(F.lit(1)).alias("lineas"))
+
+
 def sales_by_category_and_year(spark: SparkSession, location: str) -> DataFrame:
     """Fact sales by year, customer category and customer city, through the surrogate keys.
 
-    The dimensions are small next to the fact and are joined on their integer
-    keys; unresolved keys (null) form their own group.
+    Unresolved keys (null) form their own group. The fact is summed per day and customer
+    before any lookup, so a customer on many lines, and the lines without a resolved
+    customer, reach the joins as a few rows.
     """
-    fact = spark.read.parquet(dim_path(location, FACT))
     cust = read_dimension(spark, location, "dim_cliente").select("key_cliente", "categoria", "ciudad")
     time_ = read_dimension(spark, location, "dim_tiempo").select("key_tiempo", "anual")
-    return (fact.join(cust, "key_cliente", "left").join(time_, "key_tiempo", "left")
+    per_customer = (_fact_sums(spark, location, "key_tiempo", "key_cliente")
+                    .join(small_side(time_), "key_tiempo", "left").groupBy("anual", "key_cliente")
+                    .agg(F.sum("venta").alias("venta"), F.sum("lineas").alias("lineas")))
+    return (per_customer.join(cust, "key_cliente", "left")
             .groupBy("anual", "categoria", "ciudad")
-            .agg(F.sum("importe").alias("venta"), F.count(F.lit(1)).alias("lineas"),
+            .agg(F.sum("venta").alias("venta"), F.sum("lineas").alias("lineas"),
                  F.countDistinct("key_cliente").alias("clientes")))
 
 
+def sales_by_product_line_and_quarter(spark: SparkSession, location: str) -> DataFrame:
+    """Fact sales by year, quarter, product line and supplier, through the surrogate keys.
+
+    Lines whose product or day has no key form groups of their own with null labels, so
+    the sums over all groups are those of the fact.
+    """
+    product = read_dimension(spark, location, "dim_producto").select("key_producto", "linea", "proveedor")
+    time_ = read_dimension(spark, location, "dim_tiempo").select("key_tiempo", "anual", "trimestre")
+    per_product = (_fact_sums(spark, location, "key_tiempo", "key_producto")
+                   .join(small_side(time_), "key_tiempo", "left")
+                   .groupBy("anual", "trimestre", "key_producto")
+                   .agg(F.sum("venta").alias("venta"), F.sum("lineas").alias("lineas")))
+    return (per_product.join(product, "key_producto", "left")
+            .groupBy("anual", "trimestre", "linea", "proveedor")
+            .agg(F.sum("venta").alias("venta"), F.sum("lineas").alias("lineas")))
+
+
 def dimension_key_coverage(spark: SparkSession, location: str) -> DataFrame:
     """Per dimension: fact rows, rows whose surrogate key resolved, and the resolved share."""
     fact = spark.read.parquet(dim_path(location, FACT))

@@ -17,7 +17,7 @@ from ..functions import (
     amount, canon, grade_label, in_period, quarter_range, weekday_name, year_range,
 )
 from ..operators.expand import repeat_rows
-from ..operators.skew import hot_keys, salted_lookup_join
+from ..operators.skew import hot_keys, salted_lookup_join, small_side
 from ..sources import SalesSource
 from .sales import DOC_KEY, headers, line_totals_per_document, lines, product_sales, products
 
@@ -70,7 +70,9 @@ def customer_purchases_in_months_df(src: SalesSource, customer: str = "CL10",
     det = src.detadoc.select("producto", canon("documento").alias("doc_k"),
                              canon("producto").alias("prod_k"))
     prod = src.producto.select(canon("producto").alias("prod_k"))
-    return (cust.join(docs, "cli_k")
+    # One customer's documents all have the same key: a shuffle on it would put them in
+    # one task, so the customer's row is broadcast after its size is checked.
+    return (docs.join(small_side(cust), "cli_k")
             .join(det, "doc_k")
             .join(prod, "prod_k")
             .select("nombre", "ruc", "fecha", "producto"))
@@ -118,11 +120,10 @@ def sales_detail_for_year_df(src: SalesSource, year: int = 2009,
     cust = src.cliente.select(canon("cliente").alias("cli_k"), F.col("nombre").alias("cliente"))
     # One row per line: the product and customer lookups are salted joins, so a
     # product or customer on a large share of the lines is spread over many tasks.
-    hot_products = hot_keys(src.detadoc.select(canon("producto").alias("prod_k")), "prod_k")
-    hot_customers = hot_keys(src.documento.select(canon("cliente").alias("cli_k")), "cli_k")
     pairs = docs.join(det, keys)
-    with_product = salted_lookup_join(pairs, prod, "prod_k", hot_products, how="inner")
-    return (salted_lookup_join(with_product, cust, "cli_k", hot_customers, how="inner")
+    hot = hot_keys(pairs, "prod_k", "cli_k")
+    with_product = salted_lookup_join(pairs, prod, "prod_k", hot["prod_k"], how="inner")
+    return (salted_lookup_join(with_product, cust, "cli_k", hot["cli_k"], how="inner")
             .select("documento", "tipo_doc", "producto", "descripcion", "cantidad",
                     (F.col("prec_unit") * F.col("cantidad")).alias("subtotal"),
                     "cliente", "fecha"))
@@ -224,23 +225,14 @@ WHERE EXISTS (SELECT 1 FROM multitabla m WHERE upper(rtrim(m.tipo)) = '01'
 
 # ------------------------------------------------------------------ weekday reports
 
-def _brand_lines(src: SalesSource, brand: str | None = None) -> DataFrame:
-    """Lines joined to their product (inner), optionally restricted to one brand."""
-    prod = products(src).select("prod_k", "marca_k")
-    if brand is not None:
-        prod = prod.filter(F.col("marca_k") == canon(F.lit(brand)))
-    return lines(src).join(prod, "prod_k")
-
-
 def weekday_sales_df(src: SalesSource, year: int = 2006, quarter: int = 1,
                      brand: str = "M1") -> DataFrame:
     """Sales of one brand in one quarter summed by English weekday name of the header date."""
-    start, end = quarter_range(year, quarter)
-    per_doc = line_totals_per_document(_brand_lines(src, brand))
-    docs = headers(src).filter(in_period("fecha", start, end)).select(*DOC_KEY, "fecha")
-    return (per_doc.join(docs, DOC_KEY)
-            .groupBy(weekday_name("fecha").alias("dia_semana"))
-            .agg(F.sum("venta").alias("venta")))
+    per_product = product_sales(src, {"dia_semana": weekday_name("fecha")},
+                                where=in_period("fecha", *quarter_range(year, quarter)))
+    of_brand = products(src).filter(F.col("marca_k") == canon(F.lit(brand))).select("prod_k")
+    return (per_product.join(of_brand, "prod_k")
+            .groupBy("dia_semana").agg(F.sum("venta").alias("venta")))
 
 
 def weekday_sales_above(spark: SparkSession, source_dir: str, year: int = 2006,

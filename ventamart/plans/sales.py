@@ -59,20 +59,21 @@ def line_totals_per_document(line_df: DataFrame, extra_keys: list[str] | None =
     )
 
 
-def product_sales(src: SalesSource, header_cols: dict[str, Column] | None = None) -> DataFrame:
+def product_sales(src: SalesSource, header_cols: dict[str, Column] | None = None,
+                  where: Column | None = None) -> DataFrame:
     """Lines with a header, summed per (header attributes, canonical product).
 
-    ``header_cols`` are named expressions over the header (year, month, ...).
-    Aggregating to one row per group and product before any product lookup means
-    a product on a large share of the lines reaches that join as a few rows, not
-    as a hot key.
+    ``header_cols`` are named expressions over the header (year, month, ...); ``where``
+    chooses headers. Lines meet their header once and are then summed per group and
+    product, so a product on a large share of the lines reaches any product lookup as
+    a few rows, not as a hot key.
     """
     header_cols = header_cols or {}
-    per_doc = line_totals_per_document(lines(src), ["prod_k"])
-    docs = headers(src).select(*DOC_KEY, *[c.alias(n) for n, c in header_cols.items()])
-    return (per_doc.join(docs, DOC_KEY)
+    docs = headers(src) if where is None else headers(src).filter(where)
+    docs = docs.select(*DOC_KEY, *[c.alias(n) for n, c in header_cols.items()])
+    return (lines(src).select(*DOC_KEY, "prod_k", "importe").join(docs, DOC_KEY)
             .groupBy(*header_cols.keys(), "prod_k")
-            .agg(F.sum("venta").alias("venta"), F.sum("lineas").alias("lineas")))
+            .agg(F.sum("importe").alias("venta"), F.count(F.lit(1)).alias("lineas")))
 
 
 def products(src: SalesSource) -> DataFrame:

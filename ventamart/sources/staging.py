@@ -26,8 +26,11 @@ def stage_bucketed(spark: SparkSession, source_dir: str, database: str,
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     src = SalesSource(spark, source_dir)
     for name in SOURCE_TABLES:
-        writer = (src.keyed(name) if name in DOCUMENT_KEYED else src.table(name)).write
         if name in DOCUMENT_KEYED:
-            writer = writer.bucketBy(buckets, *DOC_KEY_COLUMNS).sortBy(*DOC_KEY_COLUMNS)
+            # Partitioned like the buckets, so that each bucket is one file.
+            keyed = src.keyed(name).repartition(buckets, *DOC_KEY_COLUMNS)
+            writer = keyed.write.bucketBy(buckets, *DOC_KEY_COLUMNS).sortBy(*DOC_KEY_COLUMNS)
+        else:
+            writer = src.table(name).write
         writer.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
     return f"catalog:{database}"
