@@ -20,7 +20,7 @@ from .corpus import read_table
 #: No source, and so no document, is taken more often than this.
 MAX_REPEATS = 3
 #: Rows that share a source and a hash bucket are summed in one window.
-ROWS_PER_BUCKET = 20_000
+ROWS_PER_BUCKET = 2_000
 
 
 @dataclass(frozen=True)

@@ -160,14 +160,20 @@ def _observe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def train_page_model(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> PageModel:
     """Weights from at most ``max_pages`` pages that mark their article (``<article>``, ``<main>``).
 
+    Pages without an id are not learned from.
+
     A word's weight is the log odds of its place being in the article, from -4 to 4. A
     tag's weight is never positive. Without any such page the defaults stand.
     """
     ship_package(pages.sparkSession)
-    marked = (pages.where(F.col("html").rlike(r"(?i)<(article|main)[\s>]")).select("page_id", "html")
-              .orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages))
+    marked = pages.where(F.col("html").rlike(r"(?i)<(article|main)[\s>]")).select("page_id", "html")
+    # Only ids are sorted; at most max_pages of them: a broadcast of proven size.
+    chosen = (marked.where(F.col("page_id").isNotNull()).groupBy("page_id").agg(F.lit(1))
+              .orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages).select("page_id"))
+    marked = (marked.join(F.broadcast(chosen), "page_id")
+              .groupBy("page_id").agg(F.min("html").alias("html")))
     # The bounded sample has a bounded number of features.
-    counts = (marked.repartition(8).mapInPandas(_observe, "feature string, inside bigint, outside bigint")
+    counts = (marked.select("html").mapInPandas(_observe, "feature string, inside bigint, outside bigint")
               .groupBy("feature").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
               .collect())
     scores = {}
