@@ -23,6 +23,10 @@ from .bytepair import MEMORY, Vocabulary, in_groups, shared_vocabulary, tokenize
 from .corpus import read_table
 
 
+#: Tokens that are turned into bytes at once.
+DECODE_STEP = 100_000
+
+
 class Encoder(dict):
     """Token ids of words as packed 32-bit numbers; remembers the words met so far."""
 
@@ -87,15 +91,17 @@ class Decoder:
         self.data = np.frombuffer(b"".join(listed), np.uint8)
         self.offsets = np.array([0, *accumulate(map(len, listed))])
 
-    def texts(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
-        """The text of each list, given all ids in a row and where each list ends."""
-        lengths = self.offsets[ids + 1] - self.offsets[ids]
-        stops = np.cumsum(lengths)
-        places = np.arange(stops[-1] if len(stops) else 0) + np.repeat(
-            self.offsets[ids] - (stops - lengths), lengths)
-        joined = self.data[places].tobytes()
-        cuts = np.concatenate(([0], stops))[ends].tolist()
-        return [joined[a:b].decode("utf-8", "replace") for a, b in zip([0, *cuts], cuts)]
+    def text(self, ids: np.ndarray) -> str:
+        """The text of one list of ids, gathered in steps of bounded size."""
+        parts = []
+        for at in range(0, len(ids), DECODE_STEP):
+            step = ids[at:at + DECODE_STEP]
+            begins = self.offsets[step]
+            lengths = self.offsets[step + 1] - begins
+            stops = np.cumsum(lengths)
+            places = np.arange(stops[-1]) + np.repeat(begins - (stops - lengths), lengths)
+            parts.append(self.data[places].tobytes())
+        return b"".join(parts).decode("utf-8", "replace")
 
 
 class Coder:
@@ -155,9 +161,8 @@ def with_decoded_text(df: DataFrame, tokenizer_path: str, ids: str = "token_ids"
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         decoder = _coder(shared.value).decoder
-        first = lists.offsets[0].as_py()
-        ends = lists.offsets.to_numpy()[1:] - first
-        return pa.array(decoder.texts(lists.flatten().to_numpy(), ends), pa.string())
+        ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+        return pa.array((decoder.text(ids[a:b]) for a, b in zip(offsets, offsets[1:])), pa.string())
 
     return df.withColumn(name, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
 
