@@ -19,11 +19,14 @@ from .session import build_session
 
 def job_registry() -> dict:
     """Every job by name, each a function of spark, and of source_dir, location or both."""
-    from .plans import analytics, approximate, basket, mart, models, pharmacy, quality, reports
+    from .plans import (
+        analytics, approximate, balances, basket, mart, models, pharmacy, purchases, quality, reports,
+    )
     from .streaming import jobs as streaming
 
     registry = {}
-    for module in (reports, analytics, approximate, basket, models, quality, pharmacy, streaming):
+    for module in (reports, analytics, balances, purchases, approximate, basket, models, quality,
+                   pharmacy, streaming):
         for name in getattr(module, "JOB_NAMES", ()):
             registry[name] = getattr(module, name)
     registry.update({

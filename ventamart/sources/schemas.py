@@ -43,6 +43,10 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
         ("documento", S), ("tipo_doc", S), ("cuota", ShortType()), ("fecha_vence", DateType()),
         ("fepago", TS), ("monto", MONEY),
     ),
+    "compra": _schema(
+        ("compra", S), ("producto", S), ("fecha_recepcion", TS), ("cantidad", IntegerType()),
+        ("costo_unit", MONEY),
+    ),
 }
 
 # Columns each table promises are never null; a row breaking this is rejected at ingest.
@@ -61,6 +65,7 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "cronograma": ("documento", "tipo_doc", "cuota"),
 }
 
+# The tables of the invoicing extract; purchases (compra) come from another system.
 SOURCE_TABLES: tuple[str, ...] = (
     "documento", "detadoc", "cronograma", "cliente", "producto", "marca", "linea",
     "proveedor", "zona", "ciudad", "personal", "multitabla",

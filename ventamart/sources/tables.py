@@ -80,6 +80,10 @@ class SalesSource:
     def cronograma(self) -> DataFrame:
         return self.table("cronograma")
 
+    @cached_property
+    def compra(self) -> DataFrame:
+        return self.table("compra")
+
     @cached_property
     def cliente(self) -> DataFrame:
         return self.table("cliente")
