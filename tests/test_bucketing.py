@@ -1,6 +1,6 @@
 """Bucketed staging: same results, and no shuffle of lines or headers on the document key."""
 
-from ventamart.plans import analytics, reports
+from ventamart.plans import analytics, reports, staging
 from ventamart.sources.staging import stage_bucketed
 
 from .oracle import spark_rows
@@ -22,3 +22,18 @@ def test_bucketed_source_gives_same_results_without_document_shuffles(spark, sf0
         assert "Exchange hashpartitioning(doc_k" in _plan(reports.document_totals(spark, sf001))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_staging_report_finds_no_difference(spark, sf0001):
+    rows = {r.informe: r for r in staging.bucketed_staging_report(spark, sf0001).collect()}
+    assert set(rows) == set(staging.REPORTS)
+    assert all(r.filas == r.filas_extracto and r.diferencias == 0 for r in rows.values())
+    totals = [r.total for r in reports.document_totals(spark, sf0001).collect() if r.total is not None]
+    assert rows["document_totals"].importe == sum(totals)
+
+
+def test_unmatched_rows_count_repeats_and_nulls(spark):
+    frame = lambda *rows: spark.createDataFrame(rows, "a int, b string")
+    left = frame((1, "x"), (1, "x"), (None, None), (2, "y"))
+    assert staging.unmatched_rows(left, frame((1, "x"), (None, None), (3, "z"))) == 3
+    assert staging.unmatched_rows(left, left) == 0

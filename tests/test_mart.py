@@ -1,6 +1,8 @@
 """Load properties of the mart: insert-only, dense stable keys, rules checked before writing."""
 
 import os
+import shutil
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -175,17 +177,67 @@ def test_star_queries_have_the_facts_totals_and_right_labels(spark, sf0001, scra
         group = (year, label("dim_cliente", r.key_cliente, "categoria"),
                  label("dim_cliente", r.key_cliente, "ciudad"))
         by_customer.setdefault(group, []).append(r)
-        group = (year, label("dim_tiempo", r.key_tiempo, "trimestre"),
+        group = (label("dim_tiempo", r.key_tiempo, "trimestre"),
                  label("dim_producto", r.key_producto, "linea"), label("dim_producto", r.key_producto, "proveedor"))
         by_product.setdefault(group, []).append(r)
     total = lambda rows: sum((r.importe for r in rows if r.importe is not None), 0) or None
     got = mart.sales_by_category_and_year(spark, scratch_dir).collect()
     assert {(r.anual, r.categoria, r.ciudad): (r.venta or None, r.lineas, r.clientes) for r in got} == {
         k: (total(v), len(v), len({r.key_cliente for r in v} - {None})) for k, v in by_customer.items()}
-    got = mart.sales_by_product_line_and_quarter(spark, scratch_dir).collect()
-    assert {(r.anual, r.trimestre, r.linea, r.proveedor): (r.venta or None, r.lineas) for r in got} == {
+    got = mart.sales_by_product_line_and_quarter(spark, sf0001, scratch_dir).collect()
+    assert {(r.trimestre, r.linea, r.proveedor): (r.venta or None, r.lineas) for r in got} == {
         k: (total(v), len(v)) for k, v in by_product.items()}
     assert (sum(r.venta or 0 for r in got), sum(r.lineas for r in got)) == tuple(whole)
+    # A fact that lacks rows of the source is reported.
+    fact = [tuple(r) for r in fact.collect()]
+    spark.createDataFrame(fact[1:], "documento string, tipo_doc string, item int, key_tiempo bigint, "
+                          "key_cliente bigint, key_producto bigint, key_organizacion bigint, "
+                          "key_eficiencia bigint, key_satisfaccion bigint, cantidad int, "
+                          "importe decimal(30,4)").write.mode("overwrite").parquet(
+                              os.path.join(scratch_dir, mart.FACT))
+    with pytest.raises(mart.TotalsDiffer):
+        mart.sales_by_product_line_and_quarter(spark, sf0001, scratch_dir)
+
+
+class _Before(SalesSource):
+    """The source without the headers registered in 2009 or later."""
+
+    def table(self, name):
+        found = super().table(name)
+        return found.filter(F.year("fecha_registro") < 2009) if name == "documento" else found
+
+
+def test_incremental_load_adds_what_a_full_load_has(spark, sf0001, scratch_dir):
+    lasting, fresh = os.path.join(scratch_dir, "lasting"), os.path.join(scratch_dir, "fresh")
+    counts = lambda rows: {r.tabla: (r.filas_antes, r.filas_nuevas, r.filas_total) for r in rows.collect()}
+    first = counts(mart.update_mart(spark, _Before(spark, sf0001), lasting))
+    stored = spark.read.parquet(os.path.join(lasting, mart.FACT)).collect()
+    second = counts(mart.incremental_mart_load(spark, sf0001, lasting))
+    full = counts(mart.incremental_mart_load(spark, sf0001, fresh))
+    assert second[mart.FACT][1] > 0 and set(second) == {*mart.DIMENSION_ORDER, mart.FACT}
+    for name, (before, new, total) in second.items():
+        assert before == first[name][2] and before + new == total == full[name][2]
+    now = spark.read.parquet(os.path.join(lasting, mart.FACT)).collect()
+    assert not Counter(map(tuple, stored)) - Counter(map(tuple, now))
+    assert all(new == 0 for _, new, _ in counts(mart.incremental_mart_load(spark, sf0001, lasting)).values())
+
+
+def test_fact_load_goes_on_after_a_stop_while_writing(spark, sf0001, scratch_dir):
+    whole, stopped = os.path.join(scratch_dir, "whole"), os.path.join(scratch_dir, "stopped")
+    mart.refresh_mart(spark, sf0001, whole)
+    source = SalesSource(spark, sf0001)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mart.append_sales_fact(spark, source, whole)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    # What a stopped run leaves: the dimensions and some of the fact's files.
+    shutil.copytree(whole, stopped, ignore=lambda folder, names: (
+        [n for n in names if n.endswith(".parquet")][::2] if folder.endswith(mart.FACT) else []))
+    rows = lambda place: Counter(map(tuple, spark.read.parquet(os.path.join(place, mart.FACT)).collect()))
+    assert 0 < sum(rows(stopped).values()) < sum(rows(whole).values())
+    mart.append_sales_fact(spark, source, stopped)
+    assert rows(stopped) == rows(whole)
 
 
 def test_fact_keys_are_those_of_the_lines_customer_and_product(spark, sf0001, scratch_dir):

@@ -21,12 +21,13 @@ def job_registry() -> dict:
     """Every job by name, each a function of spark, and of source_dir, location or both."""
     from .plans import (
         analytics, approximate, balances, basket, mart, models, pharmacy, purchases, quality, reports,
+        staging,
     )
     from .streaming import jobs as streaming
 
     registry = {}
     for module in (reports, analytics, balances, purchases, approximate, basket, models, quality,
-                   pharmacy, streaming):
+                   pharmacy, staging, streaming):
         for name in getattr(module, "JOB_NAMES", ()):
             registry[name] = getattr(module, name)
     registry.update({
@@ -44,6 +45,7 @@ def job_registry() -> dict:
         "resume_dim_load": mart.resume_dim_load,
         "dimension_drift_report": mart.dimension_drift_report,
         "load_sales_fact": mart.load_sales_fact,
+        "incremental_mart_load": mart.incremental_mart_load,
         "reset_mart": mart.reset_mart,
         "mart_sales_by_category_and_year": mart.sales_by_category_and_year,
         "mart_sales_by_product_line_and_quarter": mart.sales_by_product_line_and_quarter,

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import canon, delivery_delay
+from ..functions import amount, canon, delivery_delay, quarter_label
 from ..operators.loading import (
     empty_table, merge_insert_missing, next_key, read_stored, table_exists,
 )
@@ -24,7 +24,7 @@ from ..operators.skew import hot_keys, salted_lookup_join, small_side
 from ..session import new_work_location, shared_dir
 from ..sources import SalesSource
 from .dimensions import CANDIDATES, DIM_SPECS, calendar_from_dates_df
-from .sales import DOC_KEY, headers, lines
+from .sales import DOC_KEY, headers, line_totals_per_document, lines
 
 DIMENSION_ORDER = ("dim_cliente", "dim_eficiencia", "dim_organizacion", "dim_producto",
                    "dim_satisfaccion", "dim_tiempo")
@@ -317,15 +317,19 @@ def _refresh_dimension(spark: SparkSession, src: SalesSource, location: str, nam
 
 
 def refresh_mart(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Load all six dimensions, diverting rule-breaking candidates to the quarantine.
+    """Load all six dimensions, diverting rule-breaking candidates to the quarantine."""
+    return refresh_dimensions(spark, SalesSource(spark, source_dir),
+                              location or new_work_location(spark, "mart"))
+
+
+def refresh_dimensions(spark: SparkSession, src: SalesSource, location: str) -> DataFrame:
+    """Insert the new candidates of all six dimensions and set rule-breaking ones aside.
 
     The six loads are independent, so they run as concurrent Spark jobs. Returns
     one row per dimension: candidate, rejected, inserted and stored rows. A second
     run on the same source inserts nothing and changes no stored row.
     """
-    location = location or new_work_location(spark, "mart")
     ensure_mart(spark, location)
-    src = SalesSource(spark, source_dir)
     # Resolve the checkpoint folder once, before the concurrent loads use it.
     shared_dir(spark)
     with ThreadPoolExecutor(max_workers=len(DIMENSION_ORDER)) as pool:
@@ -396,32 +400,45 @@ def _dim_lookup(spark: SparkSession, location: str, name: str, key_expr, alias:
             .agg(F.min(spec.key).alias(spec.key)))
 
 
-def sales_fact_df(spark: SparkSession, src: SalesSource, location: str) -> DataFrame:
-    """Every line with a header, with the surrogate keys of its six dimensions.
+#: The column with each dimension's natural key in the rows that get surrogate keys.
+NATURAL_KEYS = {"dim_cliente": "cli_k", "dim_eficiencia": "_plazo", "dim_organizacion": "per_k",
+                "dim_producto": "prod_k", "dim_satisfaccion": "_sat", "dim_tiempo": "_fecha"}
+FACT_COLUMNS = ("documento", "tipo_doc", "item", "key_tiempo", "key_cliente", "key_producto",
+                "key_organizacion", "key_eficiencia", "key_satisfaccion", "cantidad", "importe")
+
+
+def fact_headers(src: SalesSource) -> DataFrame:
+    """Document key, registration time and the natural keys that lines take from their header."""
+    return headers(src).select(*DOC_KEY, "fecha_registro", F.to_date("fecha").alias("_fecha"), "cli_k",
+                               "per_k", delivery_delay().alias("_plazo"),
+                               F.col("satisfaccion").alias("_sat"))
+
+
+def with_dimension_keys(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
+    """``rows`` with the surrogate keys of their natural keys, null where a dimension has no row.
 
     The customer and product lookups are salted joins: a customer or product
     holding very many of the lines is spread over many tasks.
     """
-    h = headers(src).select(*DOC_KEY, F.to_date("fecha").alias("_fecha"), "cli_k", "per_k",
-                            delivery_delay().alias("_plazo"), F.col("satisfaccion").alias("_sat"))
-    ln = lines(src).select("documento", "tipo_doc", "item", "cantidad", "importe", *DOC_KEY,
-                           "prod_k")
-    with_header = ln.join(h, DOC_KEY)
-    hot = hot_keys(with_header, "cli_k", "prod_k")
-    with_customer = salted_lookup_join(
-        with_header, _dim_lookup(spark, location, "dim_cliente", canon, "cli_k"), "cli_k",
-        hot["cli_k"])
-    with_product = salted_lookup_join(
-        with_customer, _dim_lookup(spark, location, "dim_producto", canon, "prod_k"), "prod_k",
-        hot["prod_k"])
-    joined = (with_product
-              .join(_dim_lookup(spark, location, "dim_tiempo", _same, "_fecha"), "_fecha", "left")
-              .join(_dim_lookup(spark, location, "dim_organizacion", canon, "per_k"), "per_k", "left")
-              .join(_dim_lookup(spark, location, "dim_eficiencia", _same, "_plazo"), "_plazo", "left")
-              .join(_dim_lookup(spark, location, "dim_satisfaccion", _same, "_sat"), "_sat", "left"))
-    return joined.select("documento", "tipo_doc", "item", "key_tiempo", "key_cliente",
-                         "key_producto", "key_organizacion", "key_eficiencia",
-                         "key_satisfaccion", "cantidad", "importe")
+    hot = hot_keys(rows, "cli_k", "prod_k")
+    for name, key in NATURAL_KEYS.items():
+        lookup = _dim_lookup(spark, location, name, _same if key.startswith("_") else canon, key)
+        rows = (salted_lookup_join(rows, lookup, key, hot[key]) if key in hot
+                else rows.join(lookup, key, "left"))
+    return rows
+
+
+def sales_fact_df(spark: SparkSession, src: SalesSource, location: str,
+                  stored: DataFrame | None = None) -> DataFrame:
+    """Every line with a header, with the surrogate keys of its six dimensions.
+
+    Documents in ``stored`` (canonical document keys) are left out.
+    """
+    docs = fact_headers(src).drop("fecha_registro")
+    if stored is not None:
+        docs = docs.join(stored, DOC_KEY, "left_anti")
+    ln = lines(src).select("documento", "tipo_doc", "item", "cantidad", "importe", *DOC_KEY, "prod_k")
+    return with_dimension_keys(spark, ln.join(docs, DOC_KEY), location).select(*FACT_COLUMNS)
 
 
 def load_sales_fact(spark: SparkSession, source_dir: str, location: str) -> DataFrame:
@@ -431,6 +448,81 @@ def load_sales_fact(spark: SparkSession, source_dir: str, location: str) -> Data
     return spark.read.parquet(path)
 
 
+def append_sales_fact(spark: SparkSession, src: SalesSource, location: str) -> tuple[int, int]:
+    """Add the lines of all headers that the fact has no line of; its rows before and after.
+
+    All lines of a document go to one file, and a file is stored whole or not at all. A
+    run that stops while writing so leaves whole documents, and the next run adds the rest.
+    """
+    path = dim_path(location, FACT)
+    stored, before = None, 0
+    if table_exists(spark, path):
+        fact = spark.read.parquet(path)
+        before = fact.count()
+        stored = fact.select(canon("documento").alias("doc_k"), canon("tipo_doc").alias("tipo_k")).distinct()
+    (sales_fact_df(spark, src, location, stored).repartition(canon("documento"), canon("tipo_doc"))
+     .write.mode("append").parquet(path))
+    return before, spark.read.parquet(path).count()
+
+
+def update_mart(spark: SparkSession, src: SalesSource, location: str) -> DataFrame:
+    """Bring dimensions and fact up to date; per stored table its rows before, added and in all.
+
+    Stored rows keep their values and keys. A further run on the same source adds nothing.
+    """
+    dimensions = refresh_dimensions(spark, src, location).select(
+        F.col("dimension").alias("tabla"), (F.col("total_rows") - F.col("inserted_rows")).alias("filas_antes"),
+        F.col("inserted_rows").alias("filas_nuevas"), F.col("total_rows").alias("filas_total"))
+    before, after = append_sales_fact(spark, src, location)
+    return dimensions.union(spark.createDataFrame([(FACT, before, after - before, after)], dimensions.schema))
+
+
+def incremental_mart_load(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Bring a lasting mart up to date with the documents registered since its last run."""
+    return update_mart(spark, SalesSource(spark, source_dir), location or new_work_location(spark, "mart"))
+
+
+# ------------------------------------------------------------------ lines that wait for their keys
+
+def matched_lines(spark: SparkSession, src: SalesSource, line_df: DataFrame, location: str) -> DataFrame:
+    """``line_df`` with amount, surrogate keys and ``falta``: what each line still waits for.
+
+    ``falta`` is ``documento`` for a line without a header, else the sorted dimensions that
+    lack a row for one of its natural keys. Of repeated headers the latest registration counts.
+    """
+    header = F.max(F.struct("fecha_registro", "_fecha", "cli_k", "per_k", "_plazo", "_sat"))
+    docs = fact_headers(src).groupBy(*DOC_KEY).agg(header.alias("_header"))
+    rows = (line_df.select("*", canon("documento").alias("doc_k"), canon("tipo_doc").alias("tipo_k"),
+                           canon("producto").alias("prod_k"), amount().alias("importe"))
+            .join(docs, DOC_KEY, "left")
+            .select("*", F.col("_header").isNull().alias("_alone"), "_header.*").drop("_header"))
+    keyed = with_dimension_keys(spark, rows, location)
+    missing = F.array_compact(F.array(*[
+        F.when(F.col(NATURAL_KEYS[name]).isNotNull() & F.col(DIM_SPECS[name].key).isNull(), F.lit(name))
+        for name in DIMENSION_ORDER]))
+    falta = F.when(F.col("_alone"), F.array(F.lit("documento"))).otherwise(missing)
+    return keyed.select(*line_df.columns, "importe", *[DIM_SPECS[n].key for n in DIMENSION_ORDER],
+                        falta.alias("falta"))
+
+
+def with_natural_keys(spark: SparkSession, fact: DataFrame, location: str) -> DataFrame:
+    """Fact rows with the natural keys of the dimension rows that their surrogate keys point to."""
+    large = ("dim_cliente", "dim_producto")
+    for name in DIMENSION_ORDER:
+        spec = DIM_SPECS[name]
+        dim = read_dimension(spark, location, name).select(spec.key, spec.natural_key)
+        if name not in large:
+            fact = fact.join(small_side(dim), spec.key, "left")
+    # Customers and products grow with the source, and a few of them hold many lines.
+    as_text = lambda df, keys: df.withColumns({key: F.col(key).cast("string") for key in keys})
+    keys = [DIM_SPECS[name].key for name in large]
+    fact = as_text(fact, keys)
+    hot = hot_keys(fact, *keys)
+    for name, key in zip(large, keys):
+        dim = read_dimension(spark, location, name).select(key, DIM_SPECS[name].natural_key)
+        fact = salted_lookup_join(fact, as_text(dim, [key]), key, hot[key])
+    return fact
+
 
 # ------------------------------------------------------------------ star queries over the mart
 
@@ -458,21 +550,35 @@ def sales_by_category_and_year(spark: SparkSession, location: str) -> DataFrame:
                  F.countDistinct("key_cliente").alias("clientes")))
 
 
-def sales_by_product_line_and_quarter(spark: SparkSession, location: str) -> DataFrame:
-    """Fact sales by year, quarter, product line and supplier, through the surrogate keys.
+class TotalsDiffer(Exception):
+    """Raised when the fact's totals are not those of the source tables."""
+
 
-    Lines whose product or day has no key form groups of their own with null labels, so
-    the sums over all groups are those of the fact.
+def sales_by_product_line_and_quarter(spark: SparkSession, source_dir: str, location: str) -> DataFrame:
+    """Fact lines and sales by quarter, product line and supplier, checked against the source.
+
+    Lines whose product or day has no key form groups of their own with null labels. Raises
+    :class:`TotalsDiffer` if a quarter's lines or sales are not those of the source.
     """
     product = read_dimension(spark, location, "dim_producto").select("key_producto", "linea", "proveedor")
-    time_ = read_dimension(spark, location, "dim_tiempo").select("key_tiempo", "anual", "trimestre")
+    time_ = read_dimension(spark, location, "dim_tiempo").select("key_tiempo", "trimestre")
+    totals = lambda: (F.sum("lineas").alias("lineas"), F.sum("venta").alias("venta"))
     per_product = (_fact_sums(spark, location, "key_tiempo", "key_producto")
                    .join(small_side(time_), "key_tiempo", "left")
-                   .groupBy("anual", "trimestre", "key_producto")
-                   .agg(F.sum("venta").alias("venta"), F.sum("lineas").alias("lineas")))
-    return (per_product.join(product, "key_producto", "left")
-            .groupBy("anual", "trimestre", "linea", "proveedor")
-            .agg(F.sum("venta").alias("venta"), F.sum("lineas").alias("lineas")))
+                   .groupBy("trimestre", "key_producto").agg(*totals()))
+    report = stable(per_product.join(product, "key_producto", "left")
+                    .groupBy("trimestre", "linea", "proveedor").agg(*totals()))
+    # One row per quarter on either side.
+    found = {r.trimestre: (r.lineas, r.venta) for r in report.groupBy("trimestre").agg(*totals()).collect()}
+    src = SalesSource(spark, source_dir)
+    source = (line_totals_per_document(lines(src))
+              .join(headers(src).select(*DOC_KEY, quarter_label("fecha").alias("trimestre")), DOC_KEY)
+              .groupBy("trimestre").agg(*totals()))
+    expected = {r.trimestre: (r.lineas, r.venta) for r in source.collect()}
+    wrong = [str(q) for q in {*found, *expected} if found.get(q) != expected.get(q)]
+    if wrong:
+        raise TotalsDiffer("lines or sales differ from the source in " + ", ".join(sorted(wrong)))
+    return report
 
 
 def dimension_key_coverage(spark: SparkSession, location: str) -> DataFrame:

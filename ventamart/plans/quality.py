@@ -55,11 +55,8 @@ NULL_PROFILE_SALES_SOURCE_SQL = _null_profile_sql()
 
 def orphan_document_lines_df(src: SalesSource) -> DataFrame:
     """Lines (repeats kept) whose (documento, tipo_doc) has no header."""
-    keys = src.documento.select(canon("documento").alias("doc_k"),
-                                canon("tipo_doc").alias("tipo_k")).distinct()
-    det = src.detadoc.select("*", canon("documento").alias("doc_k"),
-                             canon("tipo_doc").alias("tipo_k"))
-    return det.join(keys, ["doc_k", "tipo_k"], "left_anti").drop("doc_k", "tipo_k")
+    keys = src.keyed("documento").select("doc_k", "tipo_k").distinct()
+    return src.keyed("detadoc").join(keys, ["doc_k", "tipo_k"], "left_anti").drop("doc_k", "tipo_k")
 
 
 def orphan_document_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,11 +21,16 @@ DEFAULT_BUCKETS = 64
 
 
 def stage_bucketed(spark: SparkSession, source_dir: str, database: str,
-                   buckets: int = DEFAULT_BUCKETS) -> str:
-    """Write the twelve tables into ``database``; returns the root to open them with."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+                   buckets: int = DEFAULT_BUCKETS, tables: tuple[str, ...] = tuple(SOURCE_TABLES),
+                   location: str | None = None) -> str:
+    """Write ``tables`` into ``database``; returns the root to open them with.
+
+    A new database lies in ``location``, by default in the session's warehouse.
+    """
+    place = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{place}")
     src = SalesSource(spark, source_dir)
-    for name in SOURCE_TABLES:
+    for name in tables:
         if name in DOCUMENT_KEYED:
             # Partitioned like the buckets, so that each bucket is one file.
             keyed = src.keyed(name).repartition(buckets, *DOC_KEY_COLUMNS)
