@@ -129,14 +129,16 @@ def with_secret_spans(df: DataFrame, text: str = "text", name: str = "spans") ->
     mixed = ((_has(column, _LOGIN) | _has(column, _ACCESS))
              & (_has(column, _ASSIGN) | _has(column, _TOKEN)))
     alone = df.where(~mixed).withColumn(name, clear_spans(column))
-    both = df.where(mixed).withColumn("_key", F.sha2(column, 256))
+    # All columns of a row travel in one, so that no name can clash.
+    column = F.coalesce(F.col(f"row.{text}"), F.lit(""))
+    both = df.where(mixed).select(F.struct("*").alias("row")).withColumn("_key", F.sha2(column, 256))
     weak = linked_spans(both.groupBy("_key").agg(F.min(column).alias("_text")), "_text")
     joined = both.join(weak, "_key", "left").withColumn("_clear", clear_spans(column))
     overlaps = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
     added = F.filter(F.coalesce("_weak", F.array().cast(_SPANS)),
                      lambda w: ~F.exists("_clear", lambda c: overlaps(w, c)))
-    joined = joined.withColumn(name, F.array_sort(F.concat("_clear", added)))
-    return alone.unionByName(joined.select(alone.columns))
+    others = [F.col("row")[other].alias(other) for other in df.columns if other != name]
+    return alone.unionByName(joined.select(*others, F.array_sort(F.concat("_clear", added)).alias(name)))
 
 
 def describe(spans: Column) -> Column:
@@ -174,8 +176,11 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def redact_documents(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
     """Pipeline stage: every document, with its secrets replaced by a mark."""
-    found = with_secret_spans(documents, name="_spans")
-    return (found.withColumn("text", redact(F.col("text"), F.col("_spans")))
-            .withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text").cast(
-                documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-            .select(documents.columns))
+    found = with_secret_spans(documents.select(F.struct("*").alias("document")), "document.text")
+    text = redact(F.col("document.text"), F.col("spans"))
+    length = F.length("text").cast(documents.schema["n_chars"].dataType)
+    return (found.select("document", "spans", text.alias("text"))
+            .select(F.col("document").withField("text", F.col("text")).withField(
+                "n_chars", F.when(F.size("spans") > 0, length).otherwise(F.col("document.n_chars")))
+                .alias("document"))
+            .select("document.*"))

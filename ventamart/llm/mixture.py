@@ -146,8 +146,7 @@ def lay_out_training_run(spark: SparkSession, documents: DataFrame, source_dir:
     # Rows that are equal in every respect share their positions.
     places = placed.groupBy("order").agg(F.flatten(F.collect_list("positions")).alias("_positions"))
     content = F.xxhash64("doc_id", "source", "text")
-    found = (documents.withColumn("_order", content)
-             .join(places.where(F.size("_positions") > 0).withColumnRenamed("order", "_order"), "_order")
-             .dropDuplicates(["_order"]))
-    return (found.select(*documents.columns, F.explode("_positions").alias("_position"))
-            .orderBy("_position", "doc_id").select(documents.columns))
+    found = (documents.select(F.struct("*").alias("document"), content.alias("order"))
+             .join(places.where(F.size("_positions") > 0), "order").dropDuplicates(["order"]))
+    return (found.select("document", F.explode("_positions").alias("position"))
+            .orderBy("position", "document.doc_id").select("document.*"))

@@ -182,5 +182,5 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
     """Pipeline stage: the documents that the quality model accepts, columns unchanged."""
     model = train_quality_model(documents, read_table(spark, source_dir, "labels"))
-    scored = with_quality_score(documents, model, name="_quality_score")
-    return scored.where(F.col("_quality_score") >= GOOD_FROM).select(documents.columns)
+    scored = with_quality_score(documents.select(F.struct("*").alias("document")), model, "document.text")
+    return scored.where(F.col("score") >= GOOD_FROM).select("document.*")

@@ -236,6 +236,6 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame,
     kept = (rows.join(fingerprint_classes(rows), "fingerprint")
             .groupBy("root").agg(F.min(order).alias("first"))
             .select(F.col("first.doc_id").alias("_id"), F.col("first._content").alias("_kept")))
-    return (documents.withColumn("_content", content)
+    return (documents.select(F.struct("*").alias("document"), "doc_id", content.alias("_content"))
             .join(kept, F.equal_null("doc_id", "_id") & F.equal_null("_content", "_kept"), "left_semi")
-            .dropDuplicates(["doc_id", "_content"]).select(documents.columns))
+            .dropDuplicates(["doc_id", "_content"]).select("document.*"))
