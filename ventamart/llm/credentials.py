@@ -29,8 +29,8 @@ _HEX = r"[0-9a-f]{24,}"
 #: digits, a server address.
 _LOGIN = (r"""(?i)\b(?:(?:client|account|access|user|key)_?(?:id|name)|login|username|user)["']?"""
           r"""\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""")
-_TOKEN = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[0-9+/_-]{0,64}[A-Za-z])"
-          r"[A-Za-z0-9+/_-]{32,64}={0,2}(?![A-Za-z0-9+/_=-])")
+_TOKEN = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])"
+          r"[A-Za-z0-9+/_-]{32,}+={0,2}+(?![A-Za-z0-9+/_=-])")
 _SERVER = (r"(?i)\b(?:[a-z][a-z0-9+]{1,15}://[a-z0-9.-]{3,}|(?:host|endpoint|server)"
            r"\x20*[:=]\x20*[a-z0-9.-]{4,})")
 
@@ -80,19 +80,27 @@ def clear_spans(text: Column) -> Column:
                                  _spans(text, _ACCESS, "access"), _spans(text, _HEX, "hex")))
 
 
-def _parts(texts: DataFrame, text: str, role: str, spans: list[Column]) -> DataFrame:
-    """One row per part of a role: text key, its span, and the scope-wide bin of its start."""
-    return (texts.select("_key", F.explode(reduce(F.concat, spans)).alias("span"))
-            .select("_key", F.col("span").alias(role),
-                    F.floor(F.col("span.start") / SCOPE).alias("_bin")))
+def _parts(texts: DataFrame, role: str, spans: list[Column]) -> DataFrame:
+    """One row per part of a role: text key and its span."""
+    return texts.select("_key", F.explode(reduce(F.concat, spans)).alias(role))
+
+
+def _bins(span: Column, more: int = 0) -> Column:
+    """The scope-wide bins that a span touches, and ``more`` on either side."""
+    return F.explode(F.sequence(F.floor(span["start"] / SCOPE) - more, F.floor(span["end"] / SCOPE) + more))
 
 
 def _near(parts: DataFrame, role: str, others: DataFrame, other: str) -> DataFrame:
-    """Interval join: the parts that have one of ``others`` of their text within the scope."""
-    # Starts at most a scope apart are at most one bin apart.
-    reach = others.select("_key", F.col(other).alias("_other"), F.explode(F.array(
-        F.col("_bin") - 1, F.col("_bin"), F.col("_bin") + 1)).alias("_bin"))
-    close = F.abs(parts[role]["start"] - reach["_other"]["start"]) <= SCOPE
+    """Interval join: the parts that have one of ``others`` of their text within the scope.
+
+    The gap between two spans counts, as a token can be longer than the scope. A part
+    comes once for each bin that it touches.
+    """
+    # Spans at most a scope apart touch bins at most one apart.
+    parts = parts.select("_key", role, _bins(F.col(role)).alias("_bin"))
+    reach = others.select("_key", F.col(other).alias("_other"), _bins(F.col(other), 1).alias("_bin"))
+    close = ((parts[role]["start"] - reach["_other"]["end"] <= SCOPE)
+             & (reach["_other"]["start"] - parts[role]["end"] <= SCOPE))
     return parts.join(reach, (parts["_key"] == reach["_key"]) & (parts["_bin"] == reach["_bin"])
                       & close, "left_semi")
 
@@ -104,12 +112,12 @@ def linked_spans(texts: DataFrame, text: str = "text") -> DataFrame:
     near an identifier, an identifier near a secret, and a server near both.
     """
     column = F.col(text)
-    identifiers = _parts(texts, text, "identifier", [
+    identifiers = _parts(texts, "identifier", [
         _spans(column, _LOGIN, "login"), _spans(column, _ACCESS, "access")])
-    secrets = _parts(texts, text, "secret", [
+    secrets = _parts(texts, "secret", [
         _spans(column, _TOKEN, "token"),
         F.filter(clear_spans(column), lambda s: s["kind_no"] != KINDS.index("access"))])
-    servers = _parts(texts, text, "server", [_spans(column, _SERVER, "server")])
+    servers = _parts(texts, "server", [_spans(column, _SERVER, "server")])
     secrets_near = _near(secrets, "secret", identifiers, "identifier")
     identifiers_near = _near(identifiers, "identifier", secrets, "secret")
     servers_near = _near(servers, "server", secrets_near, "secret")
