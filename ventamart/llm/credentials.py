@@ -135,7 +135,7 @@ def with_secret_spans(df: DataFrame, text: str = "text", name: str = "spans") ->
     """
     column = F.coalesce(F.col(text), F.lit(""))
     mixed = ((_has(column, _LOGIN) | _has(column, _ACCESS))
-             & (_has(column, _ASSIGN) | _has(column, _TOKEN)))
+             & (_has(column, _ASSIGN) | _has(column, _TOKEN) | _has(column, _HEX)))
     alone = df.where(~mixed).withColumn(name, clear_spans(column))
     # All columns of a row travel in one, so that no name can clash.
     column = F.coalesce(F.col(f"row.{text}"), F.lit(""))
