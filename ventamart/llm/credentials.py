@@ -26,13 +26,13 @@ _ASSIGN = (r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 _ACCESS = r"AKIA[A-Z0-9]{16,}"
 _HEX = r"[0-9a-f]{24,}"
 #: Weak parts: a login or account id, a random-looking token with both letters and
-#: digits, a server address.
-_LOGIN = (r"""(?i)\b(?:(?:client|account|access|user|key)_?(?:id|name)|login|username|user)["']?"""
+#: digits, a server address. Names may follow an underscore, as in ``DB_USER``.
+_LOGIN = (r"""(?i)(?<![\p{L}\p{N}])(?:(?:client|account|access|user|key)_?(?:id|name)|login|username|user)["']?"""
           r"""\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""")
 _TOKEN = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])"
           r"[A-Za-z0-9+/_-]{32,}+={0,2}+(?![A-Za-z0-9+/_=-])")
-_SERVER = (r"(?i)\b(?:[a-z][a-z0-9+]{1,15}://[a-z0-9.-]{3,}|(?:host|endpoint|server)"
-           r"\x20*[:=]\x20*[a-z0-9.-]{4,})")
+_SERVER = (r"(?i)(?<![\p{L}\p{N}])(?:[a-z][a-z0-9+]{1,15}://[a-z0-9.-]{3,}"
+           r"|(?:host|endpoint|server)\x20*[:=]\x20*[a-z0-9.-]{4,})")
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "login", "token", "server")
