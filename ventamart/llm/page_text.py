@@ -31,6 +31,9 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?
 #: Elements whose content is not text of the page.
 _RAW = {"script", "style", "noscript", "template", "textarea", "select", "title", "svg", "iframe",
         "object", "head"}
+#: Those whose content has no tags: only their own end tag counts.
+_PLAIN = {name: re.compile(rf"</{name}(?:[\s/][^>]*)?>", re.I)
+          for name in ("script", "style", "noscript", "textarea", "title", "iframe")}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em",
            "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span",
            "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -57,6 +60,18 @@ class Piece:
     article: bool = False
 
 
+def _tokens(page: str) -> Iterator[re.Match]:
+    """Tags, comments and texts in order, without what stands inside scripts and the like."""
+    at = 0
+    while match := _TOKEN.match(page, at):
+        yield match
+        at = match.end()
+        end, name, rest = match.group(1, 2, 3)
+        if name and not end and name.lower() in _PLAIN and not rest.rstrip().endswith("/"):
+            found = _PLAIN[name.lower()].search(page, at)
+            at = found.end() if found else len(page)
+
+
 def pieces(page: str) -> Iterator[Piece]:
     """Tags and texts of a page in order; scripts, styles and comments are left out.
 
@@ -65,7 +80,7 @@ def pieces(page: str) -> Iterator[Piece]:
     """
     stack: list[tuple[str, bool]] = []
     raw = ""
-    for match in _TOKEN.finditer(page):
+    for match in _tokens(page):
         end, name, rest = match.group(1, 2, 3)
         name = name and name.lower()
         if raw:
@@ -87,7 +102,7 @@ def pieces(page: str) -> Iterator[Piece]:
                 while stack.pop()[0] != name:
                     pass
         elif name in _RAW:
-            raw = name if not rest.rstrip().endswith("/") else ""
+            raw = name if name not in _PLAIN and not rest.rstrip().endswith("/") else ""
             continue
         elif name not in _VOID:
             if stack and stack[-1][0] == name and name in ("p", "li", "td", "tr", "option", "dd", "dt"):
