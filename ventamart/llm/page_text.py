@@ -41,7 +41,17 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
          "track", "wbr"}
 #: Elements, and words in an element's class, id or role, that never hold article text.
 _ASIDE = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
-_ASIDE_NAMES = re.compile(
+_ASIDE_WORD = (r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
+               r"masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|repl(?:y|ies)|"
+               r"share|sharing|sidebar|social|sponsor[a-z]*|subscribe|widget)")
+#: Words that may stand beside them in a name: ``comment-list`` is left out, ``no-comments`` is not.
+_PLACE_WORD = (r"(?:area|articles?|bar|block|box|buttons?|container|form|icons?|inner|items?|left|links?|list|"
+               r"main|posts?|primary|right|secondary|section|site|top|bottom|wrap|wrapper|[0-9][0-9a-z]*)")
+_ASIDE_NAMES = re.compile(rf"(?<!\S)(?:{_PLACE_WORD}[_-]+)*{_ASIDE_WORD}"
+                          rf"(?:[_-]+(?:{_ASIDE_WORD}|{_PLACE_WORD}))*(?!\S)", re.I)
+#: What follows an article may have more words than it.
+_AFTER_NAMES = re.compile(r"(?<![a-z])(?:comments?|disqus|footer|repl(?:y|ies))(?![a-z])", re.I)
+_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
     r"masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|repl(?:y|ies)|"
     r"share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
@@ -49,6 +59,52 @@ _NAMES = re.compile(r"""(?:^|\s)(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|
 _ARTICLE = {"article", "main"}
 
 
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element of the page, with what holds for everything inside it."""
+
+    tag: str
+    parent: Element | None = None
+    block: str = "body"
+    linked: bool = False
+    article: bool = False
+    aside: bool = False
+    #: Whether it is, or is inside, an aside by its tag.
+    outside: bool = False
+    #: Whether it may turn out to be a wrapper of the whole page.
+    wrapper: bool = False
+    #: Words outside links.
+    words: int = 0
+
+
+def _open(name: str, attributes: str, parent: Element) -> Element:
+    names = " ".join(value.strip("\"'") for _, value in _NAMES.findall(attributes))
+    named = [] if name in ("html", "body", *_ARTICLE) else [m.group() for m in _ASIDE_NAMES.finditer(names)]
+    outside = name in _ASIDE - {"form"} or name == "header" and not parent.article
+    return Element(
+        name, parent, block=parent.block if name in _INLINE else name,
+        linked=parent.linked or name == "a", article=parent.article or name in _ARTICLE,
+        aside=outside or name == "form" or bool(named), outside=parent.outside or outside,
+        wrapper=not outside and not any(map(_AFTER_NAMES.search, named)))
+
+
+def _settle_asides(elements: list[Element]) -> None:
+    """Set ``aside`` for all that is inside such an element, and clear it for wrappers.
+
+    An element around the page's first marked article, or around most of its words, is
+    no aside, whatever its name. ``elements`` has parents before their children.
+    """
+    for element in reversed(elements[1:]):
+        element.parent.words += element.words
+    around = next((element for element in elements if element.tag in _ARTICLE and not element.outside), None)
+    while around:
+        around.aside, around = False, around.parent
+    for element in elements[1:]:
+        if element.wrapper and 2 * element.words > elements[0].words:
+            element.aside = False
+        element.aside |= element.parent.aside
+
+
 @dataclass
 class Piece:
     """A tag, or the text between two tags."""
@@ -72,14 +128,14 @@ def _tokens(page: str) -> Iterator[re.Match]:
             at = found.end() if found else len(page)
 
 
-def pieces(page: str) -> Iterator[Piece]:
+def pieces(page: str) -> list[Piece]:
     """Tags and texts of a page in order; scripts, styles and comments are left out.
 
     Unclosed and misplaced tags are taken as browsers take them, roughly: an end tag
     closes what is open inside its element, and stray ones are ignored.
     """
-    stack: list[tuple[str, bool]] = []
-    raw = ""
+    top = Element("")
+    elements, found, raw = [top], [], ""
     for match in _tokens(page):
         end, name, rest = match.group(1, 2, 3)
         name = name and name.lower()
@@ -92,28 +148,29 @@ def pieces(page: str) -> Iterator[Piece]:
             text = match.group()
             if text.startswith(("<!", "<?")):
                 continue
-            block = next((tag for tag, _ in reversed(stack) if tag not in _INLINE), "body")
-            linked = any(tag == "a" for tag, _ in stack)
-            yield Piece(f"{'link' if linked else 'words'} in {block}", text, len(text.split()),
-                        any(aside for _, aside in stack), any(tag in _ARTICLE for tag, _ in stack))
+            words = len(text.split())
+            top.words += 0 if top.linked else words
+            found.append((top, Piece(f"{'link' if top.linked else 'words'} in {top.block}", text, words,
+                                     article=top.article)))
             continue
         if end:
-            if any(tag == name for tag, _ in stack):
-                while stack.pop()[0] != name:
-                    pass
+            closed = top
+            while closed and closed.tag != name:
+                closed = closed.parent
+            top = closed.parent if closed else top
         elif name in _RAW:
             raw = name if name not in _PLAIN and not rest.rstrip().endswith("/") else ""
             continue
         elif name not in _VOID:
-            if stack and stack[-1][0] == name and name in ("p", "li", "td", "tr", "option", "dd", "dt"):
-                stack.pop()
-            names = " ".join(value.strip("\"'") for _, value in _NAMES.findall(rest))
-            header = name == "header" and not any(tag in _ARTICLE for tag, _ in stack)
-            aside = name in _ASIDE or header or (
-                name not in ("html", "body", *_ARTICLE) and bool(_ASIDE_NAMES.search(names)))
-            stack.append((name, aside))
-        yield Piece(f"</{name}>" if end else f"<{name}>",
-                    article=any(tag in _ARTICLE for tag, _ in stack))
+            if top.tag == name and name in ("p", "li", "td", "tr", "option", "dd", "dt"):
+                top = top.parent
+            top = _open(name, rest, top)
+            elements.append(top)
+        found.append((top, Piece(f"</{name}>" if end else f"<{name}>", article=top.article)))
+    _settle_asides(elements)
+    for element, piece in found:
+        piece.aside = element.aside and bool(piece.text)
+    return [piece for _, piece in found]
 
 
 @dataclass(frozen=True)
@@ -133,7 +190,7 @@ class PageModel:
 
     def extract(self, page: str | None) -> str:
         """The article's blocks, joined by an empty line; empty if the page has no text."""
-        found = list(pieces(page or ""))
+        found = pieces(page or "")
         best, total, start, region = 0.0, 0.0, 0, (0, 0)
         for place, piece in enumerate(found):
             if total <= 0:
