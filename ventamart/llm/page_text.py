@@ -153,23 +153,25 @@ def pieces(page: str) -> list[Piece]:
             found.append((top, Piece(f"{'link' if top.linked else 'words'} in {top.block}", text, words,
                                      article=top.article)))
             continue
+        place = top
         if end:
             closed = top
             while closed and closed.tag != name:
                 closed = closed.parent
-            top = closed.parent if closed else top
+            if closed:
+                place, top = closed, closed.parent
         elif name in _RAW:
             raw = name if name not in _PLAIN and not rest.rstrip().endswith("/") else ""
             continue
         elif name not in _VOID:
             if top.tag == name and name in ("p", "li", "td", "tr", "option", "dd", "dt"):
                 top = top.parent
-            top = _open(name, rest, top)
+            place = top = _open(name, rest, top)
             elements.append(top)
-        found.append((top, Piece(f"</{name}>" if end else f"<{name}>", article=top.article)))
+        found.append((place, Piece(f"</{name}>" if end else f"<{name}>", article=top.article)))
     _settle_asides(elements)
     for element, piece in found:
-        piece.aside = element.aside and bool(piece.text)
+        piece.aside = element.aside
     return [piece for _, piece in found]
 
 
@@ -181,7 +183,7 @@ class PageModel:
 
     def score(self, piece: Piece) -> float:
         if piece.aside:
-            # Left out anyway; a short one must not cut an article in two.
+            # Left out anyway; a short one must not cut an article in two, so its tags are free.
             return -0.1 * piece.words
         if piece.words or piece.text:
             default = -1.0 if piece.feature.startswith("link") else 1.0
