@@ -73,6 +73,11 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
+    @property
+    def trained(self) -> bool:
+        """Whether there was anything to learn from."""
+        return bool(self.bias or self.weights.any())
+
     def score(self, text: str | None) -> float:
         """Probability that the text is good; an empty text scores by the bias alone."""
         index = features(text)
@@ -180,7 +185,12 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
-    """Pipeline stage: the documents that the quality model accepts, columns unchanged."""
+    """Pipeline stage: the documents that the quality model accepts, columns unchanged.
+
+    All documents are kept if there is no label to learn from.
+    """
     model = train_quality_model(documents, read_table(spark, source_dir, "labels"))
+    if not model.trained:
+        return documents
     scored = with_quality_score(documents.select(F.struct("*").alias("document")), model, "document.text")
     return scored.where(F.col("score") >= GOOD_FROM).select("document.*")
