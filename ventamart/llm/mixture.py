@@ -134,10 +134,14 @@ def _measured(documents: DataFrame) -> DataFrame:
 
 
 def document_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For every document: its size, its source's size and target, and the words the mix takes."""
+    """For every document: its size, its source's size and target, and the words the mix takes.
+
+    Sorted by the document's first position in the run; those never taken come last.
+    """
     placed = training_positions(_measured(read_table(spark, source_dir, "documents")))
     return placed.select("doc_id", "size", "source_size", "target",
-                         (F.size("positions") * F.col("size")).alias("taken"), "source", "positions")
+                         (F.size("positions") * F.col("size")).alias("taken"), "source", "positions"
+                         ).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def lay_out_training_run(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
