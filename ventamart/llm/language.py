@@ -26,21 +26,28 @@ LENGTHS = (1, 2, 3)
 #: id; a language with fewer is learned from all of them.
 DOCUMENTS_PER_LANGUAGE = 5_000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+#: Characters whose n-grams are counted at once.
+STEP = 1 << 20
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
-def ngrams(text: str) -> np.ndarray:
-    """Buckets of all character n-grams of the lower-cased text; other signs count as spaces."""
+def ngrams(text: str) -> Iterator[np.ndarray]:
+    """Buckets of all character n-grams of the lower-cased text; other signs count as spaces.
+
+    They come in arrays of bounded size, however long the text.
+    """
     letters = f" {_NOT_LETTERS.sub(' ', text.lower()).strip()} "
-    codes = np.frombuffer(letters.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    found, mixed = [], np.zeros(len(codes), np.uint64)
-    for length in range(1, max(LENGTHS) + 1):
-        mixed = mixed[:len(codes) - length + 1] * np.uint64(0x100000001B3) + codes[length - 1:]
-        if length in LENGTHS:
-            spread = (mixed + np.uint64(length)) * np.uint64(0x9E3779B97F4A7C15)
-            found.append((spread >> np.uint64(64 - BUCKET_BITS)).astype(np.intp))
-    return np.concatenate(found)
+    for at in range(0, len(letters), STEP):
+        # An n-gram belongs to the piece that it begins in.
+        piece = letters[at:at + STEP + max(LENGTHS) - 1]
+        codes = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        found, mixed = [], np.zeros(len(codes), np.uint64)
+        for length in range(1, max(LENGTHS) + 1):
+            mixed = mixed[:len(codes) - length + 1] * np.uint64(0x100000001B3) + codes[length - 1:]
+            if length in LENGTHS:
+                spread = (mixed[:STEP] + np.uint64(length)) * np.uint64(0x9E3779B97F4A7C15)
+                found.append((spread >> np.uint64(64 - BUCKET_BITS)).astype(np.intp))
+        yield np.concatenate(found)
 
 
 @dataclass(frozen=True)
@@ -51,12 +58,11 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language of the whole text and its probability."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
-        buckets = ngrams(text)
         totals = self.priors.astype(np.float64)
-        for at in range(0, len(buckets), 1 << 20):
-            totals = totals + self.log_probabilities[buckets[at:at + (1 << 20)]].sum(0, np.float64)
+        for buckets in ngrams(text):
+            totals = totals + self.log_probabilities[buckets].sum(0, np.float64)
         best = int(totals.argmax())
         return self.languages[best], float(1 / np.exp(totals - totals[best]).sum())
 
@@ -66,8 +72,9 @@ def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for language, text in zip(frame["lang"], frame["text"]):
             mine = counts.setdefault(language, np.zeros(1 << BUCKET_BITS, np.int64))
-            buckets, number = np.unique(ngrams(text), return_counts=True)
-            mine[buckets] += number
+            for buckets in ngrams(text):
+                buckets, number = np.unique(buckets, return_counts=True)
+                mine[buckets] += number
     for language, mine in counts.items():
         buckets = np.flatnonzero(mine)
         yield pd.DataFrame({"lang": language, "bucket": buckets, "n": mine[buckets]})
