@@ -26,13 +26,14 @@ from .corpus import read_table
 #: Pages the weights are learned from at most, chosen by a hash of their id.
 MAX_TRAINING_PAGES = 2_000
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>"""
-                    r"""|[^<]+|<""", re.S)
+#: Comments, tags and texts. Quotes count only after an equals sign. A tag without its end before
+#: the next ``<`` is text, so no character is read more than a few times.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*+>|<(/?)([a-zA-Z][^\s/<>]*+)"""
+                    r"""((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^<>])*+)>|[^<]+|<""", re.S)
 #: Elements whose content is not text of the page.
-_RAW = {"script", "style", "noscript", "template", "textarea", "select", "title", "svg", "iframe",
-        "object", "head"}
+_RAW = {"script", "style", "noscript", "template", "textarea", "select", "title", "svg", "iframe", "object"}
 #: Those whose content has no tags: only their own end tag counts.
-_PLAIN = {name: re.compile(rf"</{name}(?:[\s/][^>]*)?>", re.I)
+_PLAIN = {name: re.compile(rf"</{name}(?:[\s/][^<>]*+)?>", re.I)
           for name in ("script", "style", "noscript", "textarea", "title", "iframe")}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em",
            "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span",
@@ -40,7 +41,7 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data",
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
          "track", "wbr"}
 #: Elements, and words in an element's class, id or role, that never hold article text.
-_ASIDE = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
+_ASIDE = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "option", "optgroup"}
 _ASIDE_WORD = (r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
                r"masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|repl(?:y|ies)|"
                r"share|sharing|sidebar|social|sponsor[a-z]*|subscribe|widget)")
@@ -51,12 +52,11 @@ _ASIDE_NAMES = re.compile(rf"(?<!\S)(?:{_PLACE_WORD}[_-]+)*{_ASIDE_WORD}"
                           rf"(?:[_-]+(?:{_ASIDE_WORD}|{_PLACE_WORD}))*(?!\S)", re.I)
 #: What follows an article may have more words than it.
 _AFTER_NAMES = re.compile(r"(?<![a-z])(?:comments?|disqus|footer|repl(?:y|ies))(?![a-z])", re.I)
-_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
-    r"masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|repl(?:y|ies)|"
-    r"share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.I)
 _ARTICLE = {"article", "main"}
+#: An element that ends where another one of its kind begins; an option ends at any other element.
+_CLOSED_BY_NEXT = {"p", "li", "td", "tr", "dd", "dt"}
+_OPTIONS = {"option", "optgroup"}
 
 
 @dataclass(eq=False, slots=True)
@@ -132,18 +132,24 @@ def pieces(page: str) -> list[Piece]:
     """Tags and texts of a page in order; scripts, styles and comments are left out.
 
     Unclosed and misplaced tags are taken as browsers take them, roughly: an end tag
-    closes what is open inside its element, and stray ones are ignored.
+    closes what is open inside its element, and stray ones are ignored. A list of choices or
+    an embedded object that is never closed hides nothing of what follows.
     """
     top = Element("")
     elements, found, raw = [top], [], ""
+    opened, last = Counter(), {}
+
+    def leave(element: Element) -> Element:
+        opened[element.tag] -= 1
+        return element.parent
+
     for match in _tokens(page):
         end, name, rest = match.group(1, 2, 3)
         name = name and name.lower()
         if raw:
-            if end and name == raw or raw == "head" and name == "body":
+            if end and name == raw:
                 raw = ""
-            if name != "body":
-                continue
+            continue
         if not name:
             text = match.group()
             if text.startswith(("<!", "<?")):
@@ -155,18 +161,23 @@ def pieces(page: str) -> list[Piece]:
             continue
         place = top
         if end:
-            closed = top
-            while closed and closed.tag != name:
-                closed = closed.parent
-            if closed:
-                place, top = closed, closed.parent
+            if opened[name]:
+                while top.tag != name:
+                    top = leave(top)
+                place, top = top, leave(top)
         elif name in _RAW:
-            raw = name if name not in _PLAIN and not rest.rstrip().endswith("/") else ""
+            if name not in _PLAIN and not rest.rstrip().endswith("/"):
+                if name not in last:
+                    last[name] = max((m.start() for m in re.finditer(f"</{name}", page, re.I)), default=-1)
+                raw = name if last[name] > match.start() else ""
             continue
         elif name not in _VOID:
-            if top.tag == name and name in ("p", "li", "td", "tr", "option", "dd", "dt"):
-                top = top.parent
+            while top.tag in _OPTIONS and (name not in _OPTIONS or name == top.tag):
+                top = leave(top)
+            if top.tag == name and name in _CLOSED_BY_NEXT:
+                top = leave(top)
             place = top = _open(name, rest, top)
+            opened[name] += 1
             elements.append(top)
         found.append((place, Piece(f"</{name}>" if end else f"<{name}>", article=top.article)))
     _settle_asides(elements)
