@@ -11,6 +11,7 @@ Everything is DataFrame functions; positions are in code points, ends exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,29 +48,46 @@ def _has(text: Column, pattern: str) -> Column:
     return reduce(Column.__or__, signs) & text.rlike(pattern) if signs else text.rlike(pattern)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, even where a function of every element reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each place of an array, all values up to it combined.
+
+    Every step doubles how many values each place covers, so n values take n log n work; adding
+    one value at a time to a growing array would take n squared.
+    """
+    steps = lambda count: F.filter(F.sequence(F.lit(0), F.lit(30)), lambda step: _power(step) < count)
+    double = lambda covered, step: F.transform(covered, lambda value, place: F.coalesce(
+        combine(value, F.get(covered, place - _power(step))), value))
+    return _with(values, lambda first: F.aggregate(steps(F.size(first)), first, double))
+
+
+def _power(step: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1), step)
+
+
 def _spans(text: Column, pattern: str, kind: str, keep: Column | None = None) -> Column:
     """Spans of all matches of ``pattern`` (leftmost, not overlapping) in ``text``.
 
-    Splitting at the matches gives the lengths between them; a running sum of both
-    gives the positions. ``keep`` is an array of flags by match.
+    Splitting at the matches gives the lengths between them; running sums of both
+    give the positions. ``keep`` is an array of flags by match.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"),
-                          (keep if keep is not None else F.transform(matches, lambda m: F.lit(True)))
-                          .alias("keep"))
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(_SPANS).alias("found"))
-
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind_no"),
-                        end.alias("end"))
-        found = F.when(piece["keep"], F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
-
+    def place(matches: Column) -> Column:
+        # The last piece of text has no match behind it.
+        lengths = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, match: (
+            F.length(gap) + F.coalesce(F.length(match), F.lit(0))).cast("bigint"))
+        return F.zip_with(_running(lengths, lambda a, b: a + b), matches, lambda end, match: F.when(
+            match.isNotNull(), F.struct((end - F.length(match)).alias("start"),
+                                        F.lit(KINDS.index(kind)).alias("kind_no"), end.alias("end"))))
+
+    found = _with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
+    if keep is not None:
+        found = F.zip_with(found, keep, lambda span, kept: F.when(kept, span))
     # Most texts have no match: they cost one search and no splitting.
-    return (F.when(_has(text, pattern), F.aggregate(pieces, begin, add, lambda state: state["found"]))
-            .otherwise(F.array().cast(_SPANS)))
+    return F.when(_has(text, pattern), F.filter(found, Column.isNotNull)).otherwise(F.array()).cast(_SPANS)
 
 
 def clear_spans(text: Column) -> Column:
@@ -127,6 +145,21 @@ def linked_spans(texts: DataFrame, text: str = "text") -> DataFrame:
             .groupBy("_key").agg(F.collect_set("span").alias("_weak")))
 
 
+def apart(weak: Column, clear: Column) -> Column:
+    """The ``weak`` spans that overlap none of the ``clear`` ones."""
+    spans = F.array_sort(F.concat(F.transform(weak, lambda s: s.withField("weak", F.lit(True))),
+                                  F.transform(clear, lambda s: s.withField("weak", F.lit(False)))))
+    edge = lambda name: lambda s: F.when(~s["weak"], s[name])
+    # The furthest end of the clear spans before a place, and the nearest start of those after it.
+    bounds = lambda spans: F.struct(
+        spans.alias("spans"), _running(F.transform(spans, edge("end")), F.greatest).alias("ends"),
+        F.reverse(_running(F.reverse(F.transform(spans, edge("start"))), F.least)).alias("starts"))
+    alone = lambda known: F.transform(known["spans"], lambda s, place: F.when(
+        s["weak"] & (s["start"] >= F.coalesce(F.get(known["ends"], place), s["start"]))
+        & (s["end"] <= F.coalesce(F.get(known["starts"], place), s["end"])), s.dropFields("weak")))
+    return F.filter(_with(_with(spans, bounds), alone), Column.isNotNull)
+
+
 def with_secret_spans(df: DataFrame, text: str = "text", name: str = "spans") -> DataFrame:
     """``df`` with ``name``: every secret's (start, kind_no, end), sorted; empty for a null text.
 
@@ -142,11 +175,10 @@ def with_secret_spans(df: DataFrame, text: str = "text", name: str = "spans") ->
     both = df.where(mixed).select(F.struct("*").alias("row")).withColumn("_key", F.sha2(column, 256))
     weak = linked_spans(both.groupBy("_key").agg(F.min(column).alias("_text")), "_text")
     joined = both.join(weak, "_key", "left").withColumn("_clear", clear_spans(column))
-    overlaps = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
-    added = F.filter(F.coalesce("_weak", F.array().cast(_SPANS)),
-                     lambda w: ~F.exists("_clear", lambda c: overlaps(w, c)))
+    found = F.when(F.col("_weak").isNull(), F.col("_clear")).otherwise(
+        F.array_sort(F.concat("_clear", apart(F.col("_weak"), F.col("_clear")))))
     others = [F.col("row")[other].alias(other) for other in df.columns if other != name]
-    return alone.unionByName(joined.select(*others, F.array_sort(F.concat("_clear", added)).alias(name)))
+    return alone.unionByName(joined.select(*others, found.alias(name)))
 
 
 def describe(spans: Column) -> Column:
@@ -158,18 +190,20 @@ def describe(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
     """``text`` with every span (sorted by start) replaced by ``mark``; overlaps give one mark."""
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
+    # With four bytes a character, a piece is cut out without counting from the start of the text.
+    known = F.struct(F.encode(text, "UTF-32").alias("wide"), spans.alias("spans"),
+                     _running(F.transform(spans, lambda s: s["end"]), F.greatest).alias("ends"))
 
-    def add(state: Column, span: Column) -> Column:
-        gap = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        fresh = span["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(fresh, F.concat(state["out"], gap, F.lit(mark)))
-                        .otherwise(state["out"]).alias("out"))
+    def cut(known: Column) -> Column:
+        piece = lambda start, end: F.decode(F.substring(
+            known["wide"], (4 * start + 1).cast("int"), (4 * (end - start)).cast("int")), "UTF-32")
+        before = lambda place: F.coalesce(F.get(known["ends"], place - 1), F.lit(0).cast("bigint"))
+        kept = F.transform(known["spans"], lambda s, place: F.when(
+            s["start"] >= before(place), piece(before(place), s["start"])))
+        rest = piece(before(F.size(known["spans"])), F.call_function("div", F.length(known["wide"]), F.lit(4)))
+        return F.array_join(F.concat(F.filter(kept, Column.isNotNull), F.array(rest)), mark)
 
-    rest = lambda state: F.concat(state["out"], F.substring(
-        text, (state["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, begin, add, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, _with(known, cut)).otherwise(text)
 
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,7 +217,7 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def redact_documents(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
-    """Pipeline stage: every document, with its secrets replaced by a mark."""
+    """Pipeline stage: every document, with its secrets replaced by a mark. Null texts stay null."""
     found = with_secret_spans(documents.select(F.struct("*").alias("document")), "document.text")
     text = redact(F.col("document.text"), F.col("spans"))
     length = F.length("text").cast(documents.schema["n_chars"].dataType)
