@@ -23,6 +23,10 @@ MAX_HOT_KEYS = 10_000
 SMALL_ROWS = 100_000
 
 
+#: Headers of one customer whose lines fill a task: a header brings a few lines.
+HEADERS_PER_TASK = ROWS_PER_TASK // 4
+
+
 def small_side(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     """``df``, marked for broadcasting if it has at most ``max_rows`` rows.
 
@@ -31,6 +35,14 @@ def small_side(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def rows_matching(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of a large ``table`` whose ``keys`` occur in ``batch``.
+
+    The keys of a small batch are broadcast, so the table is filtered where it is read.
+    """
+    return table.join(small_side(batch.select(*keys).distinct()), keys, "left_semi")
+
+
 def hot_keys(rows: DataFrame, *keys: str,
              rows_per_task: int = ROWS_PER_TASK) -> dict[str, list[tuple[str | None, int]]]:
     """For each key column, its (value, salts) with more than ``rows_per_task`` rows.

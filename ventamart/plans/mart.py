@@ -20,7 +20,9 @@ from ..operators.loading import (
 )
 from ..operators.indexing import stable
 from ..operators.rules import TableSpec, check_constraints, rejection_reasons
-from ..operators.skew import hot_keys, salted_lookup_join, small_side
+from ..operators.skew import (
+    HEADERS_PER_TASK, hot_keys, rows_matching, salted_lookup_join, small_side,
+)
 from ..session import new_work_location, shared_dir
 from ..sources import SalesSource
 from .dimensions import CANDIDATES, DIM_SPECS, calendar_from_dates_df
@@ -414,13 +416,16 @@ def fact_headers(src: SalesSource) -> DataFrame:
                                F.col("satisfaccion").alias("_sat"))
 
 
-def with_dimension_keys(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
-    """``rows`` with the surrogate keys of their natural keys, null where a dimension has no row.
+def keyed_lines(spark: SparkSession, line_df: DataFrame, docs: DataFrame, location: str,
+                how: str = "inner") -> DataFrame:
+    """Lines with their header ``docs`` and the surrogate keys of all dimensions.
 
-    The customer and product lookups are salted joins: a customer or product
-    holding very many of the lines is spread over many tasks.
+    A key is null where a dimension has no row. The customer and product lookups are salted
+    joins: a customer or product holding very many of the lines is spread over many tasks.
+    Both are counted before headers and lines meet, so that the two are joined once.
     """
-    hot = hot_keys(rows, "cli_k", "prod_k")
+    hot = hot_keys(line_df, "prod_k") | hot_keys(docs, "cli_k", rows_per_task=HEADERS_PER_TASK)
+    rows = line_df.join(docs, DOC_KEY, how)
     for name, key in NATURAL_KEYS.items():
         lookup = _dim_lookup(spark, location, name, _same if key.startswith("_") else canon, key)
         rows = (salted_lookup_join(rows, lookup, key, hot[key]) if key in hot
@@ -438,7 +443,7 @@ def sales_fact_df(spark: SparkSession, src: SalesSource, location: str,
     if stored is not None:
         docs = docs.join(stored, DOC_KEY, "left_anti")
     ln = lines(src).select("documento", "tipo_doc", "item", "cantidad", "importe", *DOC_KEY, "prod_k")
-    return with_dimension_keys(spark, ln.join(docs, DOC_KEY), location).select(*FACT_COLUMNS)
+    return keyed_lines(spark, ln, docs, location).select(*FACT_COLUMNS)
 
 
 def load_sales_fact(spark: SparkSession, source_dir: str, location: str) -> DataFrame:
@@ -490,17 +495,17 @@ def matched_lines(spark: SparkSession, src: SalesSource, line_df: DataFrame, loc
     ``falta`` is ``documento`` for a line without a header, else the sorted dimensions that
     lack a row for one of its natural keys. Of repeated headers the latest registration counts.
     """
+    line_keys = line_df.select("*", canon("documento").alias("doc_k"), canon("tipo_doc").alias("tipo_k"),
+                               canon("producto").alias("prod_k"), amount().alias("importe"))
     header = F.max(F.struct("fecha_registro", "_fecha", "cli_k", "per_k", "_plazo", "_sat"))
-    docs = fact_headers(src).groupBy(*DOC_KEY).agg(header.alias("_header"))
-    rows = (line_df.select("*", canon("documento").alias("doc_k"), canon("tipo_doc").alias("tipo_k"),
-                           canon("producto").alias("prod_k"), amount().alias("importe"))
-            .join(docs, DOC_KEY, "left")
-            .select("*", F.col("_header").isNull().alias("_alone"), "_header.*").drop("_header"))
-    keyed = with_dimension_keys(spark, rows, location)
+    # Only the headers of these lines are read on, once for the counts and the join.
+    docs = stable(rows_matching(fact_headers(src), line_keys, DOC_KEY).groupBy(*DOC_KEY)
+                  .agg(header.alias("_header")).select(*DOC_KEY, "_header.*", F.lit(True).alias("_known")))
+    keyed = keyed_lines(spark, line_keys, docs, location, "left")
     missing = F.array_compact(F.array(*[
         F.when(F.col(NATURAL_KEYS[name]).isNotNull() & F.col(DIM_SPECS[name].key).isNull(), F.lit(name))
         for name in DIMENSION_ORDER]))
-    falta = F.when(F.col("_alone"), F.array(F.lit("documento"))).otherwise(missing)
+    falta = F.when(F.col("_known").isNull(), F.array(F.lit("documento"))).otherwise(missing)
     return keyed.select(*line_df.columns, "importe", *[DIM_SPECS[n].key for n in DIMENSION_ORDER],
                         falta.alias("falta"))
 

@@ -17,7 +17,7 @@ from ..functions import (
     amount, canon, grade_label, in_period, quarter_range, weekday_name, year_range,
 )
 from ..operators.expand import repeat_rows
-from ..operators.skew import hot_keys, salted_lookup_join, small_side
+from ..operators.skew import HEADERS_PER_TASK, hot_keys, salted_lookup_join, small_side
 from ..sources import SalesSource
 from .sales import DOC_KEY, headers, line_totals_per_document, lines, product_sales, products
 
@@ -120,10 +120,11 @@ def sales_detail_for_year_df(src: SalesSource, year: int = 2009,
     cust = src.cliente.select(canon("cliente").alias("cli_k"), F.col("nombre").alias("cliente"))
     # One row per line: the product and customer lookups are salted joins, so a
     # product or customer on a large share of the lines is spread over many tasks.
-    pairs = docs.join(det, keys)
-    hot = hot_keys(pairs, "prod_k", "cli_k")
-    with_product = salted_lookup_join(pairs, prod, "prod_k", hot["prod_k"], how="inner")
-    return (salted_lookup_join(with_product, cust, "cli_k", hot["cli_k"], how="inner")
+    # Both are counted before headers and lines meet, so that the two are joined once.
+    hot_products = hot_keys(det, "prod_k")["prod_k"]
+    hot_customers = hot_keys(docs, "cli_k", rows_per_task=HEADERS_PER_TASK)["cli_k"]
+    with_product = salted_lookup_join(docs.join(det, keys), prod, "prod_k", hot_products, how="inner")
+    return (salted_lookup_join(with_product, cust, "cli_k", hot_customers, how="inner")
             .select("documento", "tipo_doc", "producto", "descripcion", "cantidad",
                     (F.col("prec_unit") * F.col("cantidad")).alias("subtotal"),
                     "cliente", "fecha"))
