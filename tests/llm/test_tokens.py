@@ -1,11 +1,12 @@
 """Token ids and counts against the tokenizers library, and decoding as a round trip."""
 
+import hashlib
 import random
 
 import pytest
 from tokenizers import Tokenizer
 
-from ventamart.llm import encoding, token_counts
+from ventamart.llm import bytepair, encoding, token_counts
 from ventamart.llm.bytepair import Vocabulary, tokenizer_file
 
 PATH = tokenizer_file("byte_bpe_50k.json")
@@ -33,8 +34,19 @@ def test_ids_counts_and_round_trip(spark, texts):
     assert [r.decoded for r in rows] == [t or "" for t in texts]
 
 
+def test_checksums_in_one_step(spark, texts):
+    library = Tokenizer.from_file(PATH)
+    ids = [x.ids for x in library.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    found = encoding.with_checksums(frame, PATH).orderBy("i").select("coding.*").collect()
+    assert [tuple(row) for row in found] == [
+        (len(x), digest(",".join(map(str, x))), digest(library.decode(x, skip_special_tokens=False))) for x in ids]
+
+
 def test_worker_memory_starts_afresh(monkeypatch, texts):
-    monkeypatch.setattr(encoding, "MEMORY", 50)
+    monkeypatch.setattr(encoding, "WORD_BYTES", 9000)
+    monkeypatch.setattr(bytepair, "PAIR_BYTES", 9000)
     monkeypatch.setattr(token_counts, "MEMORY", 50)
     vocabulary = Vocabulary.read(PATH)
     ids = encoding.Coder(vocabulary).encode(texts).to_pylist()

@@ -18,6 +18,11 @@ from .pretokens import split_words
 
 #: Words and states that a worker remembers; beyond this it starts afresh.
 MEMORY = 300_000
+#: Bytes of the words with their tokens, and of the token pairs, that an encoder remembers.
+WORD_BYTES = 60_000_000
+PAIR_BYTES = 60_000_000
+#: What an entry of a dictionary takes, on average, besides its key and value.
+ENTRY_BYTES = 90
 #: Texts are taken apart in groups of about this many characters, which bounds a worker's memory.
 GROUP_CHARACTERS = 1_000_000
 
@@ -79,7 +84,8 @@ class Vocabulary:
         """Whether the merges leave ``left`` and ``right`` as they are when they meet."""
         known = self._pairs.get((left, right))
         if known is None:
-            if len(self._pairs) >= 4 * MEMORY:
+            # A pair takes a tuple, and often two tokens of its own.
+            if len(self._pairs) * (ENTRY_BYTES + 130) > PAIR_BYTES:
                 self._pairs.clear()
             known = self._pairs[left, right] = self._stay_apart(left, right)
         return known

@@ -9,8 +9,11 @@ applying the merges in order gives.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
+from hashlib import sha256
 from itertools import accumulate
+from sys import getsizeof
 
 import ahocorasick
 import numpy as np
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .bytepair import MEMORY, Vocabulary, in_groups, shared_vocabulary, tokenizer_file
+from .bytepair import ENTRY_BYTES, WORD_BYTES, Vocabulary, in_groups, shared_vocabulary, tokenizer_file
 from .corpus import read_table
 
 
@@ -42,14 +45,17 @@ class Encoder(dict):
 
     def _restart(self) -> None:
         self.clear()
+        self.held = 0
         for text, number in self.vocabulary.special.items():
             self[text] = np.int32(number).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) > MEMORY:
-            self._restart()
         ids = map(self.vocabulary.ids.__getitem__, self.tokens(word.encode("utf-8", "replace")))
-        packed = self[word] = np.fromiter(ids, np.int32).tobytes()
+        packed = np.fromiter(ids, np.int32).tobytes()
+        self.held += getsizeof(word) + getsizeof(packed) + ENTRY_BYTES
+        if self.held > WORD_BYTES:
+            self._restart()
+        self[word] = packed
         return packed
 
     def _shorter(self, token: bytes) -> bytes | None:
@@ -81,27 +87,24 @@ class Encoder(dict):
         return taken
 
 
-class Decoder:
-    """All tokens' bytes in one array, with the offset at which each begins."""
+class OffsetTable:
+    """Byte strings in one array, with the offset at which each begins."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        tokens = {number: token for token, number in vocabulary.ids.items()}
-        tokens |= {number: text.encode() for text, number in vocabulary.special.items()}
-        listed = [tokens.get(number, b"") for number in range(max(tokens) + 1)]
-        self.data = np.frombuffer(b"".join(listed), np.uint8)
-        self.offsets = np.array([0, *accumulate(map(len, listed))])
-
-    def text(self, ids: np.ndarray) -> str:
-        """The text of one list of ids, gathered in steps of bounded size."""
+    def __init__(self, strings: list[bytes]):
+        self.data = np.frombuffer(b"".join(strings), np.uint8)
+        self.offsets = np.array([0, *accumulate(map(len, strings))])
+
+    def join(self, numbers: np.ndarray) -> bytes:
+        """The strings with these numbers in a row, gathered in steps of bounded size."""
         parts = []
-        for at in range(0, len(ids), DECODE_STEP):
-            step = ids[at:at + DECODE_STEP]
+        for at in range(0, len(numbers), DECODE_STEP):
+            step = numbers[at:at + DECODE_STEP]
             begins = self.offsets[step]
             lengths = self.offsets[step + 1] - begins
             stops = np.cumsum(lengths)
             places = np.arange(stops[-1]) + np.repeat(begins - (stops - lengths), lengths)
             parts.append(self.data[places].tobytes())
-        return b"".join(parts).decode("utf-8", "replace")
+        return b"".join(parts)
 
 
 class Coder:
@@ -115,8 +118,16 @@ class Coder:
         return Encoder(self.vocabulary)
 
     @cached_property
-    def decoder(self) -> Decoder:
-        return Decoder(self.vocabulary)
+    def tokens(self) -> OffsetTable:
+        """The bytes of every token, by id."""
+        tokens = {number: token for token, number in self.vocabulary.ids.items()}
+        tokens |= {number: text.encode() for text, number in self.vocabulary.special.items()}
+        return OffsetTable([tokens.get(number, b"") for number in range(max(tokens) + 1)])
+
+    @cached_property
+    def decimals(self) -> OffsetTable:
+        """Every id in decimal digits, with a comma."""
+        return OffsetTable([b"%d," % number for number in range(len(self.tokens.offsets) - 1)])
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         words, counts = self.vocabulary.words(texts)
@@ -126,6 +137,14 @@ class Coder:
         ids = np.frombuffer(b"".join(packed), np.int32)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
 
+    def decode(self, ids: np.ndarray) -> str:
+        return self.tokens.join(ids).decode("utf-8", "replace")
+
+
+def _lists(lists: pa.ListArray) -> Iterator[np.ndarray]:
+    ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+    return (ids[a:b] for a, b in zip(offsets, offsets[1:]))
+
 
 @lru_cache(maxsize=1)
 def _coder(vocabulary: Vocabulary) -> Coder:
@@ -160,23 +179,42 @@ def with_decoded_text(df: DataFrame, tokenizer_path: str, ids: str = "token_ids"
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        decoder = _coder(shared.value).decoder
-        ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
-        return pa.array((decoder.text(ids[a:b]) for a, b in zip(offsets, offsets[1:])), pa.string())
+        return pa.array(map(_coder(shared.value).decode, _lists(lists)), pa.string())
 
     return df.withColumn(name, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
 
 
+def with_checksums(df: DataFrame, tokenizer_path: str, text: str = "text",
+                   name: str = "coding") -> DataFrame:
+    """``df`` with ``name``: ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of each whole text.
+
+    The checksums are those of the ids, comma-joined, and of the text they decode to. A text is
+    encoded, decoded and summed up in one step, so only one worker holds the vocabulary and
+    neither ids nor texts leave it. Null counts as empty.
+    """
+    ship_package(df.sparkSession)
+    shared = shared_vocabulary(df.sparkSession, tokenizer_path)
+
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def check(texts: pa.Array) -> pa.Array:
+        coder, found = _coder(shared.value), []
+        for group in in_groups(value.as_py() for value in texts):
+            found += [(len(ids), sha256(coder.decimals.join(ids)[:-1]).hexdigest(),
+                       sha256(coder.decode(ids).encode()).hexdigest()) for ids in _lists(coder.encode(group))]
+        counts, ids, decoded = zip(*found) if found else ((), (), ())
+        return pa.StructArray.from_arrays(
+            [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
+            ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return df.withColumn(name, check(F.col(text)))
+
+
 def document_encoding(spark: SparkSession, source_dir: str,
                       tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and checksums of the token ids and of the decoded text of every document."""
     path = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    encoded = with_token_ids(documents, path).select("doc_id", "token_ids")
-    return with_decoded_text(encoded, path).select(
-        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+    return with_checksums(documents, path).select("doc_id", "coding.*")
 
 
 def encode_documents(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
