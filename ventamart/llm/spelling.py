@@ -136,14 +136,16 @@ def neighbours(words: DataFrame) -> DataFrame:
     # A letter is left out where an edge goes on from the node before it, and replaced where
     # one goes on behind another letter. Each pair needs to be found from one side only.
     replaced = edited.select(step("before"), F.col("letter").alias("instead"), "child", "child_to_go")
+    # Dealt out by the join's key first, edges move once for both.
+    once = lambda df: df.repartition("step").distinct()
     after = lambda states: states.select(
         "word", F.col("child").alias("node"), F.col("child_to_go").alias("to_go"),
         F.slice("labels", F.lit(2), F.greatest(F.size("labels"), F.lit(1))).alias("labels"))
     states = after(edited.select("word", "letter", "labels", step("before"))
-                   .join(edges.union(replaced).distinct(), "step")
+                   .join(once(edges.union(replaced)), "step")
                    .where("instead is null or instead > letter"))
     longest = words.agg(F.max(F.length("word"))).first()[0] or 0
-    edges = edges.drop("instead").distinct()
+    edges = once(edges.drop("instead"))
     while longest >= 4:
         # A state at the end of a word stays there.
         states = after(states.select("word", "labels", step("node")).join(edges, "step"))
