@@ -88,7 +88,8 @@ def term_counts(documents: DataFrame) -> DataFrame:
     copies = texts.groupBy("lang", "digest", "source").agg(F.count(F.lit(1)).alias("copies"))
     return (distinct.join(copies, ["lang", "digest"]).select("lang", "source", "copies", "text")
             .mapInArrow(_count_terms, "lang string, source string, term string, n bigint, documents bigint")
-            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")))
+            # Dealt out by term, counts move once for the sums by source and those by language.
+            .repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")))
 
 
 def share(n: Column, total: Column, size: Column) -> Column:
