@@ -20,8 +20,8 @@ from .session import build_session
 def job_registry() -> dict:
     """Every job by name, each a function of spark, and of source_dir, location or both."""
     from .plans import (
-        analytics, approximate, balances, basket, mart, models, pharmacy, purchases, quality, reports,
-        staging,
+        analytics, approximate, balances, basket, history, mart, models, pharmacy, purchases, quality,
+        reports, staging,
     )
     from .streaming import jobs as streaming
 
@@ -46,6 +46,7 @@ def job_registry() -> dict:
         "dimension_drift_report": mart.dimension_drift_report,
         "load_sales_fact": mart.load_sales_fact,
         "incremental_mart_load": mart.incremental_mart_load,
+        "customer_dimension_history": history.customer_dimension_history,
         "reset_mart": mart.reset_mart,
         "mart_sales_by_category_and_year": mart.sales_by_category_and_year,
         "mart_sales_by_product_line_and_quarter": mart.sales_by_product_line_and_quarter,
