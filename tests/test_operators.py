@@ -6,6 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ventamart.operators.skew import rows_matching
 from ventamart.operators.expand import repeat_rows
 from ventamart.operators.indexing import with_row_index
 from ventamart.operators.integrity import find_orphans, orphan_counts
@@ -132,3 +133,12 @@ def test_product_reports_shuffle_lines_once(spark, sf001):
                 assert "Scan parquet" not in line or "detadoc" not in line
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_large_table_is_filtered_by_a_batch_before_any_shuffle(spark):
+    table = spark.range(1000).selectExpr("id % 100 as a", "id as b")
+    batch = spark.createDataFrame([(3, "x"), (3, "y"), (None, "z"), (700, "w")], "a long, c string")
+    found = rows_matching(table, batch, ["a"])
+    assert found.count() == 10 and found.columns == ["a", "b"]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

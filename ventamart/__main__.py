@@ -20,13 +20,13 @@ from .session import build_session
 def job_registry() -> dict:
     """Every job by name, each a function of spark, and of source_dir, location or both."""
     from .plans import (
-        analytics, approximate, balances, basket, history, mart, models, pharmacy, purchases, quality,
+        activity, analytics, approximate, balances, basket, history, mart, models, pharmacy, purchases, quality,
         reports, staging,
     )
     from .streaming import jobs as streaming
 
     registry = {}
-    for module in (reports, analytics, balances, purchases, approximate, basket, models, quality,
+    for module in (reports, analytics, activity, balances, purchases, approximate, basket, models, quality,
                    pharmacy, staging, streaming):
         for name in getattr(module, "JOB_NAMES", ()):
             registry[name] = getattr(module, name)
