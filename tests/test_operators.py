@@ -6,13 +6,12 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ventamart.operators.skew import rows_matching
 from ventamart.operators.expand import repeat_rows
 from ventamart.operators.indexing import with_row_index
 from ventamart.operators.integrity import find_orphans, orphan_counts
 from ventamart.operators.ranking import global_rank, top_k_with_ties
 from ventamart.operators.sampling import stratified_exact_sample
-from ventamart.operators.skew import hot_keys, salted_lookup_join
+from ventamart.operators.skew import hot_keys, rows_matching, salted_lookup_join
 from ventamart.plans import analytics, reports
 
 
