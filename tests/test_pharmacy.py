@@ -83,6 +83,43 @@ def test_receipts_lots_and_stock(gen):
     assert abs(stock.count() - expected) <= 0.01 * expected
 
 
+def _uniform(df, col, values):
+    _share_ok(df, col, {value: 1 / len(values) for value in values})
+
+
+def test_purchase_orders(gen):
+    orders = gen.table("ordenes_compra")
+    _uniform(orders, "estado", ph.ESTADOS_ORDEN)
+    issuer = gen.table("personal").select("personal_id", "cargo")
+    assert {r.cargo for r in orders.join(issuer, "personal_id").select("cargo").distinct().collect()} <= {
+        "Farmacéutico", "Administrativo"}
+    as_of = F.lit(ph.DEFAULT_AS_OF).cast("date")
+    days = F.datediff("fecha_entrega_esperada", "fecha_emision")
+    found = orders.agg(F.count("*"), F.countDistinct("orden_id"), F.min("orden_id"), F.max("orden_id"), F.min(days), F.max(days),
+                       F.min(F.col("fecha_emision") >= F.add_months(as_of, -24)), F.min(F.col("fecha_emision") <= as_of),
+                       F.min(F.col("costo_total_estimado").between(1000, 50000))).first()
+    n = SMALL["ordenes_compra"]
+    assert tuple(found) == (n, n, 1, n, 1, 15, True, True, True)
+
+
+def test_prescriptions_and_their_lines(gen):
+    recipes, lines = gen.table("recetas"), gen.table("detalle_recetas")
+    _uniform(recipes, "diagnostico", ph.DIAGNOSTICOS)
+    _uniform(recipes, "estado", ph.ESTADOS_RECETA)
+    _uniform(lines, "indicaciones", ph.INDICACIONES)
+    _uniform(lines, "cantidad", range(1, 31))
+    doctors = gen.table("personal").where("cargo = 'Médico'")
+    assert recipes.join(doctors, "personal_id", "left_anti").count() == 0
+    assert recipes.join(gen.table("pacientes"), "paciente_id", "left_anti").count() == 0
+    assert lines.join(recipes, "receta_id", "left_anti").count() == 0
+    assert lines.join(gen.table("medicamentos"), "medicamento_id", "left_anti").count() == 0
+    as_of = F.lit(ph.DEFAULT_AS_OF).cast("date")
+    assert recipes.where(~F.col("fecha_emision").between(F.add_months(as_of, -12), as_of)).count() == 0
+    # Drawn with replacement: about a share of 1/e² of the prescriptions has none of two lines each.
+    used = lines.select("receta_id").distinct().count() / recipes.count()
+    assert abs(used - (1 - math.exp(-2))) < 0.01
+
+
 def test_same_rows_whatever_the_partitioning(spark, data_root):
     sizes = {**SMALL, "personal": 500}
     a = ph.PharmacyGenerator(spark, f"{data_root}/sf0.01", sizes=sizes).table("personal")

@@ -20,14 +20,15 @@ from .session import build_session
 def job_registry() -> dict:
     """Every job by name, each a function of spark, and of source_dir, location or both."""
     from .plans import (
-        activity, analytics, approximate, balances, basket, history, mart, models, pharmacy, purchases, quality,
-        reports, staging,
+        activity, analytics, approximate, balances, basket, customer_matching, history, mart, models, pharmacy,
+        purchases, quality, reports, sales_totals, sequences, staging, unusual_days,
     )
     from .streaming import jobs as streaming
+    from .streaming import reminders
 
     registry = {}
     for module in (reports, analytics, activity, balances, purchases, approximate, basket, models, quality,
-                   pharmacy, staging, streaming):
+                   pharmacy, staging, customer_matching, sequences, unusual_days, streaming, reminders):
         for name in getattr(module, "JOB_NAMES", ()):
             registry[name] = getattr(module, name)
     registry.update({
@@ -47,6 +48,7 @@ def job_registry() -> dict:
         "load_sales_fact": mart.load_sales_fact,
         "incremental_mart_load": mart.incremental_mart_load,
         "customer_dimension_history": history.customer_dimension_history,
+        "incremental_sales_totals": sales_totals.incremental_sales_totals,
         "reset_mart": mart.reset_mart,
         "mart_sales_by_category_and_year": mart.sales_by_category_and_year,
         "mart_sales_by_product_line_and_quarter": mart.sales_by_product_line_and_quarter,
@@ -60,6 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("source", nargs="?", help="source folder or catalog:<database>")
     parser.add_argument("--location", help="folder of the mart or stored tables to work on")
+    parser.add_argument("--day", help="day the run stands for, as 2011-12-31, where a job has one")
     parser.add_argument("--output", help="write the result here as Parquet (replaced)")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
@@ -73,7 +76,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry:
         parser.error("give a job from --list")
     parameters = inspect.signature(registry[args.job]).parameters
-    given = {"source_dir": args.source, "location": args.location}
+    given = {"source_dir": args.source, "location": args.location, "day": args.day}
     given = {name: value for name, value in given.items() if name in parameters and value}
     missing = [name for name in ("source_dir", "location") if name in parameters
                and name not in given and parameters[name].default is inspect.Parameter.empty]

@@ -1,6 +1,6 @@
-"""Sales against purchases: gross margin and first-in, first-out stock values.
+"""Sales against purchases: gross margin, first-in, first-out stock values and what to order.
 
-Both reports follow each product through time. A hot product can hold a tenth of all
+The first two reports follow each product through time. A hot product can hold a tenth of all
 lines and purchases, so no step orders one product's rows as a whole: the days of a
 product are ordered first (a few thousand rows at most), then the rows within each day.
 """
@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import canon
+from ..functions import canon, date_literal
 from ..operators.indexing import stable
 from ..sources import SalesSource
 from .sales import DOC_KEY, brands, headers, lines, products
 
-JOB_NAMES = ("gross_margin_report", "fifo_inventory_valuation")
+JOB_NAMES = ("gross_margin_report", "fifo_inventory_valuation", "replenishment_proposal")
 
 MONEY = "decimal(38,4)"
 
@@ -151,17 +151,28 @@ def cost_of_first_units(bought: DataFrame, wanted: DataFrame) -> DataFrame:
                  .cast(MONEY).alias("costo")))
 
 
-def fifo_inventory_valuation_df(src: SalesSource) -> DataFrame:
+def units_bought(src: SalesSource) -> DataFrame:
+    """Complete purchases of at least one unit: prod_k, momento, compra, cantidad, costo_unit."""
     complete = F.col("cantidad") > 0
     for name in ("compra", "producto", "fecha_recepcion", "costo_unit"):
         complete &= F.col(name).isNotNull()
-    bought = src.compra.filter(complete).select(
+    return src.compra.filter(complete).select(
         canon("producto").alias("prod_k"), F.col("fecha_recepcion").alias("momento"), "compra",
         "cantidad", "costo_unit")
-    docs = headers(src).filter(F.col("fecha").isNotNull()).select(*DOC_KEY, F.year("fecha").alias("anual"))
-    sold = (lines(src).filter((F.col("cantidad") > 0) & F.col("producto").isNotNull())
+
+
+def units_sold(src: SalesSource, period: Column) -> DataFrame:
+    """Units sold per product and ``period``, an expression over the header named by its alias."""
+    docs = headers(src).filter(F.col("fecha").isNotNull()).select(*DOC_KEY, period)
+    group = ["prod_k", docs.columns[-1]]
+    return (lines(src).filter((F.col("cantidad") > 0) & F.col("producto").isNotNull())
             .select(*DOC_KEY, "prod_k", "cantidad").join(docs, DOC_KEY)
-            .groupBy("prod_k", "anual").agg(F.sum("cantidad").alias("vendidas")))
+            .groupBy(*group).agg(F.sum("cantidad").alias("vendidas")))
+
+
+def fifo_inventory_valuation_df(src: SalesSource) -> DataFrame:
+    bought = units_bought(src)
+    sold = units_sold(src, F.year("fecha").alias("anual"))
     years = (bought.groupBy("prod_k", F.year("momento").alias("anual"))
              .agg(F.sum("cantidad").alias("compradas"),
                   F.sum(F.col("cantidad") * F.col("costo_unit")).alias("costo_compras"))
@@ -231,3 +242,61 @@ SELECT z.pk AS producto, CAST(anual AS INTEGER) AS anual, CAST(e AS BIGINT) AS c
 FROM z LEFT JOIN b ON b.pk = z.pk
 GROUP BY z.pk, anual, e, v, vendido, vendido_antes, total, comprado
 """
+
+
+# ------------------------------------------------------------------ what to order
+
+def replenishment_proposal_df(src: SalesSource, day: str = "2011-12-31") -> DataFrame:
+    """Products whose stock on ``day`` is below a third of the units sold in the 90 days up to it.
+
+    Purchases and sales are summed per product, sales per day, before they meet.
+    """
+    today = date_literal(day)
+    bought = (units_bought(src).filter(F.to_date("momento") <= today).groupBy("prod_k")
+              .agg(F.sum("cantidad").alias("compradas"),
+                   F.max_by("costo_unit", F.struct("momento", "compra")).alias("costo_unit")))
+    recent = F.col("dia") > F.date_sub(today, 90)
+    sold = (units_sold(src, F.to_date("fecha").alias("dia")).filter(F.col("dia") <= today).groupBy("prod_k")
+            .agg(F.sum("vendidas").alias("vendidas"), F.sum(F.when(recent, F.col("vendidas"))).alias("recientes")))
+    units = lambda name: _zero_if_null(F.col(name), "bigint")
+    stock = bought.join(sold, "prod_k", "full").select(
+        "prod_k", "costo_unit", (units("compradas") - units("vendidas")).alias("existencia"),
+        units("recientes").alias("vendidas_90"))
+    # Three times the missing units, so that a third of the sales stays a whole number.
+    missing = F.col("vendidas_90") - F.col("existencia") * 3
+    order = F.ceil(missing / 3).cast("bigint")
+    suppliers = (products(src).select("prod_k", "marca_k")
+                 .join(brands(src).select("marca_k", F.col("prov_k").alias("proveedor")), "marca_k"))
+    return (stock.filter(missing > 0).withColumn("pedir", order).join(suppliers, "prod_k", "left")
+            .select("proveedor", F.col("prod_k").alias("producto"), "existencia", "vendidas_90", "pedir", "costo_unit",
+                    (F.col("pedir") * F.col("costo_unit")).cast(MONEY).alias("importe")))
+
+
+def replenishment_proposal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What to order from each supplier so that stock covers the next 30 days of sales."""
+    return replenishment_proposal_df(SalesSource(spark, source_dir))
+
+
+REPLENISHMENT_PROPOSAL_SQL = """
+WITH movimientos AS (
+    SELECT upper(rtrim(producto)) AS pk, fecha_recepcion AS f, cantidad AS entra, 0 AS sale, compra, costo_unit
+    FROM compra WHERE cantidad > 0 AND compra IS NOT NULL AND producto IS NOT NULL
+                  AND fecha_recepcion IS NOT NULL AND costo_unit IS NOT NULL
+    UNION ALL
+    SELECT upper(rtrim(l.producto)), d.fecha, 0, l.cantidad, NULL, NULL
+    FROM detadoc l JOIN documento d ON upper(rtrim(l.documento)) = upper(rtrim(d.documento))
+                                   AND upper(rtrim(l.tipo_doc)) = upper(rtrim(d.tipo_doc))
+    WHERE l.producto IS NOT NULL AND l.cantidad > 0 AND d.fecha IS NOT NULL),
+s AS (
+    SELECT pk, sum(entra - sale) AS existencia,
+           coalesce(sum(sale) FILTER (f >= DATE '2011-10-03'), 0) AS vendidas_90,
+           last(costo_unit ORDER BY f, compra) FILTER (compra IS NOT NULL) AS costo_unit
+    FROM movimientos WHERE f < DATE '2012-01-01' GROUP BY pk)
+SELECT upper(rtrim(m.proveedor)) AS proveedor, pk AS producto, CAST(existencia AS BIGINT) AS existencia,
+       CAST(vendidas_90 AS BIGINT) AS vendidas_90,
+       CAST(ceil((vendidas_90 - 3 * existencia) / 3) AS BIGINT) AS pedir, costo_unit,
+       CAST(ceil((vendidas_90 - 3 * existencia) / 3) AS BIGINT) * costo_unit AS importe
+FROM s LEFT JOIN producto p ON upper(rtrim(p.producto)) = pk
+LEFT JOIN marca m ON upper(rtrim(m.marca)) = upper(rtrim(p.marca))
+WHERE 3 * existencia < vendidas_90
+"""
