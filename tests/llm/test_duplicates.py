@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from ventamart.llm import simhash, vector_dedup, vector_search
-from ventamart.llm.components import connected_components
+from ventamart.operators.components import connected_components
 
 
 def groups_of(count, linked):
