@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from ventamart.llm import simhash, vector_dedup, vector_search
+from ventamart.llm import simhash, vector_dedup, vector_search, vectors
 from ventamart.operators.components import connected_components
 
 
@@ -118,6 +118,24 @@ def test_embedding_groups_match_all_cosines(spark, monkeypatch):
     assert vector_dedup.embedding_groups(empty).count() == 0
 
 
+def test_vectors_move_once_per_block(spark):
+    tiles = spark.range(60).selectExpr("id as tile", "1 as dim", "binary('') as rows", "binary('') as ids",
+                                       "binary('12345678') as data")
+    pairs = vector_dedup.block_pairs(tiles)
+    assert pairs.count() == 60 * vector_dedup.MIN_BLOCKS
+    met = {(row.one, row.other) for row in pairs.collect()}
+    assert met == {(a, b) for a in range(vector_dedup.MIN_BLOCKS) for b in range(a, vector_dedup.MIN_BLOCKS)}
+
+
+def test_single_precision_vectors_take_half_the_room(spark):
+    rows = [(1, [0.5, 0.25]), (2, [0.1, 0.2])]
+    for (number, vector), width in zip(rows, (4, 8)):
+        frame = spark.createDataFrame([(number, number, vector)], "row long, id long, vector array<double>")
+        tile = vectors.vector_tiles(frame, lambda matrix: matrix)[0].first().asDict()
+        assert len(tile["data"]) == 2 * width
+        assert vectors.unpack(tile)[2].tolist() == [vector]
+
+
 def test_search_matches_all_products(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BUCKETS_PER_TASK", 2)
     rows = odd_vectors()

@@ -7,6 +7,8 @@ that may reach the threshold within that amount are multiplied again in double p
 
 from __future__ import annotations
 
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +20,10 @@ from .corpus import read_table
 from .vectors import numbered, unpack, vector_tiles
 
 MIN_COSINE = 0.95
-#: Tiles that one task compares its own tile with.
-TILES_PER_TASK = 8
+#: Blocks that the vectors are dealt into at least, so that there are tasks for many cores.
+MIN_BLOCKS = 8
+#: Size that a block of tiles has about at most. A task compares two blocks.
+BLOCK_BYTES = 16 << 20
 _FOUND = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("links", pa.int64())])
 
 
@@ -44,10 +48,11 @@ def similar_pairs(left: np.ndarray, right: np.ndarray,
     # Sums of int8 products are exact in single precision up to 1040 dimensions.
     kind = np.float32 if left.shape[1] <= 1040 else np.float64
     products = a.astype(kind) @ b.astype(kind).T
+    products *= b_scale.astype(kind)
     # |u.v - u'.v'| <= |u - u'| |v'| + |u| |v - v'|, and |v'| <= 1 + |v - v'|.
-    slack = (a_error[:, None] * (1 + b_error) + b_error) + 1e-6
-    maybe = products * a_scale[:, None].astype(kind) * b_scale.astype(kind) >= min_cosine - slack
-    rows, columns = np.nonzero(maybe)
+    most = b_error.max(initial=0.0)
+    slack = a_error * (1 + most) + most + 1e-6
+    rows, columns = np.nonzero(products >= ((min_cosine - slack) / a_scale).astype(kind)[:, None])
     keep = [np.einsum("ij,ij->i", left[rows[at:at + 65536]], right[columns[at:at + 65536]]) >= min_cosine
             for at in range(0, len(rows), 65536)]
     keep = np.concatenate(keep) if keep else np.zeros(0, bool)
@@ -72,31 +77,61 @@ def spanning_links(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]
     return tree
 
 
+def _directions(matrix: np.ndarray) -> np.ndarray:
+    """The rows that have a direction; NaN for rows of zeros."""
+    return np.where(matrix.any(1, keepdims=True), matrix, np.nan)
+
+
 def _compare(group: pa.Table) -> pa.Table:
-    """Links between the group's own tile and each of its tiles.
+    """Links between the tiles of the blocks ``one`` and ``other``, which can be the same.
 
     Rows with ``b`` are links that connect; rows without count the links of ``a``.
     """
-    tiles = group.to_pylist()
-    own = next(tile for tile in tiles if tile["own"])
-    own_rows, _, left = unpack(own)
-    a, b, counted, links = [], [], [], []
-    for tile in tiles:
-        if tile["own"] or tile["dim"] != own["dim"]:
-            continue
-        rows, _, right = unpack(tile)
-        same = tile["tile"] == own["tile"]
-        i, j = similar_pairs(left, right)
-        if same:
-            i, j = i[i != j], j[i != j]
-        for place, ids in ((i, own_rows), *(() if same else ((j, rows),))):
-            count = np.bincount(place, minlength=len(ids))
-            counted += ids[count > 0].tolist()
-            links += count[count > 0].tolist()
-        for x, y in spanning_links(i, j, (len(left), len(right))):
-            a.append(int(own_rows[x]))
-            b.append(int(rows[y]))
-    return pa.table([a + counted, b + [None] * len(counted), [0] * len(a) + links], schema=_FOUND)
+    one, other = group["one"][0].as_py(), group["other"][0].as_py()
+    tiles = []
+    for tile in group.select(["block", "tile", "dim", "rows", "ids", "data"]).to_pylist():
+        rows, _, matrix = unpack(tile)
+        tiles.append((tile["block"], tile["tile"], rows, unit_rows(matrix), np.zeros(len(rows), np.int64)))
+    above: dict[int, int] = {}
+
+    def top(row: int) -> int:
+        while row in above:
+            above[row] = above.get(above[row], above[row])
+            row = above[row]
+        return row
+
+    for block, number, rows, left, links in tiles:
+        for beside, further, others, right, more in tiles:
+            if (block, beside) != (one, other) or left.shape[1] != right.shape[1] or (
+                    one == other and further < number):
+                continue
+            i, j = similar_pairs(left, right)
+            if further == number:
+                i, j = i[i != j], j[i != j]
+            else:
+                more += np.bincount(j, minlength=len(more))
+            links += np.bincount(i, minlength=len(links))
+            for x, y in spanning_links(i, j, (len(left), len(right))):
+                a, b = top(int(rows[x])), top(int(others[y]))
+                if a != b:
+                    above[b] = a
+    linked = np.concatenate([rows[links > 0] for _, _, rows, _, links in tiles])
+    counts = np.concatenate([links[links > 0] for *_, links in tiles])
+    return pa.table([[*above, *linked.tolist()], [*above.values(), *[None] * len(linked)],
+                     [*[0] * len(above), *counts.tolist()]], schema=_FOUND)
+
+
+def block_pairs(tiles: DataFrame) -> DataFrame:
+    """The tiles of every two blocks, ``one`` and ``other``, that one task compares.
+
+    A tile is repeated once per block. Blocks are few, as each holds as much as a task can.
+    """
+    size = tiles.agg(F.sum(F.length("data"))).first()[0] or 0
+    blocks = max(MIN_BLOCKS, ceil(size / BLOCK_BYTES))
+    met = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    return (tiles.withColumn("block", F.pmod("tile", F.lit(blocks)).cast("int")).withColumn("met", met)
+            .select(F.least("block", "met").alias("one"), F.greatest("block", "met").alias("other"),
+                    "block", "tile", "dim", "rows", "ids", "data"))
 
 
 def embedding_groups(vectors: DataFrame, vec_id: str = "vec_id",
@@ -108,20 +143,8 @@ def embedding_groups(vectors: DataFrame, vec_id: str = "vec_id",
     different dimensions. The component id is the smallest id that links reach.
     """
     rows = numbered(vectors, vec_id, embedding)
-    tiles, count = vector_tiles(rows, unit_rows)
-    # Around a ring of tiles, each one meets itself and the half of the ring after it.
-    upto = lambda last: F.explode(F.sequence(*(F.lit(end).cast("bigint") for end in (0, last))))
-    partners = tiles.withColumn("ahead", upto(count // 2)).withColumn(
-        "task", F.pmod(F.col("tile") - F.col("ahead"), F.lit(max(count, 1))))
-    if count % 2 == 0:  # opposite tiles meet once
-        partners = partners.where((F.col("ahead") * 2 < count) | (F.col("task") * 2 < count))
-    partners = partners.withColumn("part", F.floor(F.col("ahead") / TILES_PER_TASK))
-    own = tiles.withColumn("ahead", F.lit(-1)).withColumn("task", F.col("tile")).withColumn(
-        "part", upto(count // 2 // TILES_PER_TASK))
-    columns = ["task", "part", "tile", "dim", "rows", "ids", "data", (F.col("ahead") < 0).alias("own")]
-    needed = own.join(partners.select("task", "part").distinct(), ["task", "part"], "left_semi")
-    found = (partners.select(columns).union(needed.select(columns)).groupBy("task", "part")
-             .applyInArrow(_compare, "a bigint, b bigint, links bigint"))
+    tiles, _ = vector_tiles(rows, _directions)
+    found = block_pairs(tiles).groupBy("one", "other").applyInArrow(_compare, "a bigint, b bigint, links bigint")
     found = stable(found)
     links = found.where("b is null").groupBy(F.col("a").alias("row")).agg(F.sum("links").alias("n_links"))
     roots = connected_components(found.where("b is not null").select("a", "b"))

@@ -26,6 +26,13 @@ def whole_vectors(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     return np.array([place for place, _ in found], np.int64), [values for _, values in found]
 
 
+def _packed(data: np.ndarray) -> bytes:
+    """The numbers in single precision if that holds them exactly, else in double precision."""
+    with np.errstate(over="ignore"):
+        single = data.astype(np.float32)
+    return (single if np.array_equal(single, data) else data).tobytes()
+
+
 def vector_tiles(vectors: DataFrame, prepare: Callable[[np.ndarray], np.ndarray],
                  tile_rows: int = TILE_ROWS) -> tuple[DataFrame, int]:
     """Tiles of ``vectors`` (row, id, vector), numbered from 0 by ``tile``, and their number.
@@ -46,7 +53,7 @@ def vector_tiles(vectors: DataFrame, prepare: Callable[[np.ndarray], np.ndarray]
             length = np.sqrt((data[keep] ** 2).sum(1)).max(initial=0.0)
             return pa.RecordBatch.from_pylist([{
                 "dim": dim, "size": float(length), "rows": np.array(rows, np.int64)[keep].tobytes(),
-                "ids": np.array(ids, np.int64)[keep].tobytes(), "data": data[keep].tobytes()}],
+                "ids": np.array(ids, np.int64)[keep].tobytes(), "data": _packed(data[keep])}],
                 schema=pa.schema([("dim", pa.int32()), ("size", pa.float64()), ("rows", pa.binary()),
                                   ("ids", pa.binary()), ("data", pa.binary())]))
 
@@ -66,8 +73,10 @@ def vector_tiles(vectors: DataFrame, prepare: Callable[[np.ndarray], np.ndarray]
 
 def unpack(tile: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, ids and matrix of a tile."""
-    return (np.frombuffer(tile["rows"], np.int64), np.frombuffer(tile["ids"], np.int64),
-            np.frombuffer(tile["data"], np.float64).reshape(-1, tile["dim"]))
+    rows = np.frombuffer(tile["rows"], np.int64)
+    kind = np.float32 if len(tile["data"]) == 4 * len(rows) * tile["dim"] else np.float64
+    return (rows, np.frombuffer(tile["ids"], np.int64),
+            np.frombuffer(tile["data"], kind).astype(np.float64, copy=False).reshape(len(rows), tile["dim"]))
 
 
 def numbered(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
