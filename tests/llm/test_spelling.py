@@ -76,3 +76,11 @@ def test_long_runs_and_no_words(spark, documents):
     assert variants(spark, folder) == plain_variants([row[:2] for row in rows])
     folder, _ = documents([(1, None, "en", "a")])
     assert variants(spark, folder) == []
+
+
+def test_words_are_not_broadcast(spark, tmp_path):
+    folder = str(tmp_path / "words")
+    spark.createDataFrame([("casas",), ("casos",)], "word string").write.parquet(folder)
+    pairs = spelling.neighbours(spark.read.parquet(folder))
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.where("a <> b").count() == 1

@@ -136,8 +136,9 @@ def neighbours(words: DataFrame) -> DataFrame:
     # A letter is left out where an edge goes on from the node before it, and replaced where
     # one goes on behind another letter. Each pair needs to be found from one side only.
     replaced = edited.select(step("before"), F.col("letter").alias("instead"), "child", "child_to_go")
-    # Dealt out by the join's key first, edges move once for both.
-    once = lambda df: df.repartition("step").distinct()
+    # Dealt out by the join's key first, edges move once for both. They take far more room than
+    # the words, whose size would have them broadcast.
+    once = lambda df: df.repartition("step").distinct().hint("merge")
     after = lambda states: states.select(
         "word", F.col("child").alias("node"), F.col("child_to_go").alias("to_go"),
         F.slice("labels", F.lit(2), F.greatest(F.size("labels"), F.lit(1))).alias("labels"))
@@ -159,7 +160,7 @@ def _follow(forms: DataFrame) -> DataFrame:
     while True:
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
         # Every round doubles the part of the chain that is behind.
-        longer = stable(roots.join(ahead, "root", "left"))
+        longer = stable(roots.join(ahead.hint("merge"), "root", "left"))
         roots = longer.select("word", F.coalesce("further", "root").alias("root"))
         if longer.where("further is not null").isEmpty():
             return roots
@@ -181,7 +182,8 @@ def spelling_variants(documents: DataFrame, min_letters: int = MIN_LETTERS, min_
     (count_words(documents, min_letters, min_count)
      .mapInArrow(_number, "word string, n bigint, node bigint").write.parquet(folder))
     words = spark.read.parquet(folder)
-    side = lambda name: words.select(F.col("node").alias(name), F.struct("word", "n").alias(f"{name}_word"))
+    # All words are too many to broadcast, however small their compressed files are.
+    side = lambda name: words.select(F.col("node").alias(name), F.struct("word", "n").alias(f"{name}_word")).hint("merge")
     pairs = (neighbours(words).join(side("a"), "a").join(side("b"), "b")
              .where(F.levenshtein("a_word.word", "b_word.word", 1) == 1))
     near = pairs.select(F.explode(F.array(F.struct(F.col("a_word").alias("own"), F.col("b_word").alias("other")),
@@ -191,11 +193,11 @@ def spelling_variants(documents: DataFrame, min_letters: int = MIN_LETTERS, min_
         F.count(F.lit(1)).alias("n_near"),
         F.min(F.struct((-F.col("other.n")).alias("minus_n"), F.col("other.word").alias("word"))).alias("best"))
     common = -F.col("best.minus_n") >= times * F.col("n")
-    found = stable(words.join(best, "word", "left").select(
+    found = stable(words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(common, F.col("best.word")).alias("form"), F.when(common, -F.col("best.minus_n")).alias("form_n")))
     roots = _follow(found.where("form is not null"))
-    return found.join(roots, "word", "left").select(
+    return found.join(roots.hint("merge"), "word", "left").select(
         "word", "n", "n_near", "form", "form_n", F.coalesce("root", "word").alias("root"))
 
 
