@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from ventamart.plans import customer_matching
 from ventamart.plans.customer_matching import comparable_name, repeated_customers
 
 COLUMNS = "cliente string, nombre string, zona string, saldo decimal(19,4)"
@@ -59,3 +60,11 @@ def test_comparable_names(spark):
     names = ["  ÁÉ́Ñ--ü  3ª.", "...", "İzmir"]
     found = spark.createDataFrame([(n,) for n in names], "n string").select(comparable_name("n")).collect()
     assert [r[0] for r in found] == ["aen u 3ª", "", "izmir"]
+
+
+def test_names_meet_in_few_rows_and_are_not_broadcast(spark):
+    assert len(spark.range(1).select(customer_matching._placements()).first()[0]) == 29
+    names = spark.createDataFrame([("A", "Z", "jose nunez"), ("B", "Z", "jose nunes")], "id string, zona_k string, clave string")
+    pairs = customer_matching.alike_names(names)
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.collect() == [("A", "B")]

@@ -3,7 +3,8 @@
 Two entries are alike if they have the same zone and their names differ by at most two letters.
 Comparing all names of a zone would grow with its square. Instead a name is cut into four parts.
 Two edits leave at least two parts as they are, moved by two places at most, so alike names share
-two parts at nearby places. Names meet on those, and only such pairs are compared letter by letter.
+two parts at nearby places. Names meet on the first two, and only such pairs are compared letter by
+letter.
 """
 
 from __future__ import annotations
@@ -40,14 +41,17 @@ def comparable_name(name: str) -> Column:
 
 
 def _placements() -> Column:
-    """Every way in which a name can hold two unchanged parts of one that is ``shorter`` letters shorter.
+    """Every way in which a name can hold the first two unchanged parts of one that is ``shorter`` letters shorter.
 
-    The parts ``i`` and ``j`` lie ``x`` and ``y`` places further right. The edits before, between
-    and after them must account for these moves.
+    The parts ``i`` and ``j`` lie ``x`` and ``y`` places further right. Every part before ``i`` and
+    between the two has an edit, and the edits before, between and after them account for the
+    moves. A letter added between two parts counts as an edit of the second one.
     """
     moves = range(-EDITS, EDITS + 1)
+    edits = lambda parts, move: max(parts, abs(move)) if parts else 0 if move == 0 else EDITS + 1
     found = [(shorter, i, j, x, y) for shorter in range(EDITS + 1) for i, j in combinations(range(PARTS), 2)
-             for x in moves for y in moves if abs(x) + abs(y - x) + abs(shorter - y) <= EDITS]
+             for x in moves for y in moves
+             if edits(i, x) + edits(j - i - 1, y - x) + abs(shorter - y) <= EDITS]
     names = ("shorter", "i", "j", "x", "y")
     return F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in zip(names, row)]) for row in found])
 
@@ -69,9 +73,10 @@ def alike_names(names: DataFrame) -> DataFrame:
     own = held.where("shorter = 0 and in_place").select(
         "parts", F.col("id").alias("a"), F.col("clave").alias("_a"), F.col("zona_k").alias("_zone"))
     # Of two names of equal length each finds the other; one of the two findings is enough.
-    once = (F.col("shorter") > 0) | (F.col("a") < F.col("id"))
+    once = (F.length("clave") > F.length("_a")) | (F.col("a") < F.col("id"))
     near = F.levenshtein("_a", "clave", EDITS) >= 0
-    return (own.join(held, "parts").where((F.col("_zone") == F.col("zona_k")) & once & near)
+    # Names take far more room here than in their table, whose size would have them broadcast.
+    return (own.join(held.hint("merge"), "parts").where((F.col("_zone") == F.col("zona_k")) & once & near)
             .select("a", F.col("id").alias("b")).distinct())
 
 
