@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from ..functions import month_label
 from ..operators.loading import table_exists
+from ..operators.spread import dealt_out, parts_for
 from ..sources import SalesSource
-from .sales import DOC_KEY, headers, lines
+from .sales import DOC_KEY, document_parts, headers, lines
 
 SHARES, TOTALS = "aportes", "totales"
 MONEY = "decimal(38,4)"
@@ -42,7 +43,9 @@ def document_shares(src: SalesSource) -> DataFrame:
     """
     docs = headers(src).select(*DOC_KEY, month_label("fecha").alias("mes"))
     zero = F.lit(0)
-    amounts = (lines(src).where("prod_k is not null").join(docs.where("mes is not null"), DOC_KEY)
+    parts = document_parts(src, "detadoc", "documento")
+    amounts = (dealt_out(lines(src).where("prod_k is not null"), parts, *DOC_KEY)
+               .join(dealt_out(docs.where("mes is not null"), parts, *DOC_KEY), DOC_KEY)
                .select(*DOC_KEY, F.col("prod_k").alias("producto"), "mes",
                        F.coalesce("importe", zero).cast(MONEY).alias("importe"),
                        F.lit(1).cast("bigint").alias("lineas"), zero.cast("bigint").alias("cabeceras")))
@@ -63,7 +66,8 @@ def apply_sales_extract(spark: SparkSession, src: SalesSource, location: str) ->
     values = ["importe", "lineas", "cabeceras"]
     withdrawn = known.select(*DOC_KEY, *GROUP, *[(-F.col(name)).alias(name) for name in values])
     # Partitioned by document once, for the sums per product and month of a document.
-    differences = (document_shares(src).unionByName(withdrawn).repartition(*DOC_KEY)
+    parts = parts_for(src.detadoc.count(), src.documento.count(), known.count())
+    differences = (dealt_out(document_shares(src).unionByName(withdrawn).repartition(*DOC_KEY), parts, *DOC_KEY)
                    .groupBy(*DOC_KEY, *GROUP).agg(*[F.sum(name).cast(kind).alias(name) for name, kind in
                                                     zip(values, (MONEY, "bigint", "bigint"))])
                    .where("importe <> 0 or lineas <> 0 or cabeceras <> 0"))
