@@ -37,3 +37,12 @@ def test_unmatched_rows_count_repeats_and_nulls(spark):
     left = frame((1, "x"), (1, "x"), (None, None), (2, "y"))
     assert staging.unmatched_rows(left, frame((1, "x"), (None, None), (3, "z"))) == 3
     assert staging.unmatched_rows(left, left) == 0
+
+
+def test_sales_detail_reads_buckets_side_by_side(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        root = stage_bucketed(spark, sf0001, "ventas_bucketed_detail", buckets=4)
+        assert "Exchange hashpartitioning(doc_k" not in _plan(reports.sales_detail_for_year_by_doc_type(spark, root))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -105,14 +105,10 @@ def sales_detail_for_year_df(src: SalesSource, year: int = 2009,
     requires the same document type.
     """
     start, end = year_range(year)
-    docs = (src.documento.filter(in_period("fecha", start, end))
-            .select("documento", "tipo_doc", "fecha",
-                    canon("documento").alias("doc_k"), canon("tipo_doc").alias("tipo_k"),
-                    canon("cliente").alias("cli_k")))
-    det = src.detadoc.select(
-        F.col("producto"), "cantidad", "prec_unit",
-        canon("documento").alias("doc_k"), canon("tipo_doc").alias("tipo_k"),
-        canon("producto").alias("prod_k"))
+    # The keys are read as stored if the source is bucketed on them, so that nothing is shuffled.
+    docs = (src.keyed("documento").filter(in_period("fecha", start, end))
+            .select("documento", "tipo_doc", "fecha", *DOC_KEY, canon("cliente").alias("cli_k")))
+    det = src.keyed("detadoc").select("producto", "cantidad", "prec_unit", *DOC_KEY)
     keys = DOC_KEY if match_doc_type else ["doc_k"]
     if not match_doc_type:
         det = det.drop("tipo_k")
@@ -121,9 +117,10 @@ def sales_detail_for_year_df(src: SalesSource, year: int = 2009,
     # One row per line: the product and customer lookups are salted joins, so a
     # product or customer on a large share of the lines is spread over many tasks.
     # Both are counted before headers and lines meet, so that the two are joined once.
-    hot_products = hot_keys(det, "prod_k")["prod_k"]
+    hot_products = hot_keys(det.select(canon("producto").alias("prod_k")), "prod_k")["prod_k"]
     hot_customers = hot_keys(docs, "cli_k", rows_per_task=HEADERS_PER_TASK)["cli_k"]
-    with_product = salted_lookup_join(docs.join(det, keys), prod, "prod_k", hot_products, how="inner")
+    sold = docs.join(det, keys).withColumn("prod_k", canon("producto"))
+    with_product = salted_lookup_join(sold, prod, "prod_k", hot_products, how="inner")
     return (salted_lookup_join(with_product, cust, "cli_k", hot_customers, how="inner")
             .select("documento", "tipo_doc", "producto", "descripcion", "cantidad",
                     (F.col("prec_unit") * F.col("cantidad")).alias("subtotal"),

@@ -26,9 +26,15 @@ TABLES = ("documento", "detadoc", "producto", "cliente")
 
 
 def unmatched_rows(left: DataFrame, right: DataFrame) -> int:
-    """Rows of either side without an equal partner in the other, repeats counted, nulls equal."""
-    sides = left.withColumn("_n", F.lit(1)).unionByName(right.withColumn("_n", F.lit(-1)))
-    surplus = sides.groupBy(*left.columns).agg(F.abs(F.sum("_n")).alias("_n"))
+    """Rows of either side without an equal partner in the other, repeats counted, nulls equal.
+
+    Rows meet by two checksums of 64 bits, which take less room than the rows themselves.
+    """
+    # A checksum passes over nulls, so it also covers where they are.
+    values = [*map(F.col, left.columns), *[F.col(name).isNull() for name in left.columns]]
+    checksums = [F.xxhash64(*values).alias("_one"), F.xxhash64(F.lit(1), *values).alias("_other")]
+    sides = left.select(*checksums, F.lit(1).alias("_n")).union(right.select(*checksums, F.lit(-1).alias("_n")))
+    surplus = sides.groupBy("_one", "_other").agg(F.abs(F.sum("_n")).alias("_n"))
     return surplus.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
 
 
