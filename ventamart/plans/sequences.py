@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ..operators.indexing import stable
 from ..operators.skew import small_side
+from ..operators.spread import dealt_out
 from ..sources import SalesSource
-from .sales import DOC_KEY, brands, headers, lines, products
+from .sales import DOC_KEY, brands, document_parts, headers, lines, products
 
 JOB_NAMES = ("purchase_sequences",)
 
@@ -23,11 +24,14 @@ def first_purchases(src: SalesSource) -> DataFrame:
     looked up, so a product on very many lines is no hot key there.
     """
     docs = headers(src).where("cli_k is not null and fecha is not null").select(*DOC_KEY, "cli_k", "fecha")
-    bought = (lines(src).where("prod_k is not null").select(*DOC_KEY, "prod_k").join(docs, DOC_KEY)
+    parts = document_parts(src, "detadoc", "documento")
+    sold = dealt_out(lines(src).where("prod_k is not null").select(*DOC_KEY, "prod_k"), parts, *DOC_KEY)
+    bought = (dealt_out(sold.join(dealt_out(docs, parts, *DOC_KEY), DOC_KEY), parts, "cli_k", "prod_k")
               .groupBy("cli_k", "prod_k").agg(F.min("fecha").alias("fecha")))
     line_of = (products(src).select("prod_k", "marca_k").join(brands(src).select("marca_k", "linea_k"), "marca_k")
                .where("linea_k is not null").select("prod_k", "linea_k"))
-    return (bought.join(small_side(line_of), "prod_k").groupBy(F.col("cli_k").alias("cliente"), F.col("linea_k").alias("linea"))
+    # By customer alone, as their lines are put in order next.
+    return (dealt_out(bought.join(small_side(line_of), "prod_k"), parts, "cli_k").groupBy(F.col("cli_k").alias("cliente"), F.col("linea_k").alias("linea"))
             .agg(F.min("fecha").alias("desde")))
 
 
