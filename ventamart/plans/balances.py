@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..functions import canon, date_literal, month_label
+from ..operators.spread import dealt_out
 from ..sources import SalesSource
-from .sales import DOC_KEY, headers, line_totals_per_document, lines
+from .sales import DOC_KEY, document_parts, headers, line_totals_per_document, lines
 
 JOB_NAMES = ("customer_credit_ledger", "delivery_backlog_by_day", "sales_restatement_by_month")
 
@@ -32,9 +33,10 @@ def _up_to_now(key: str, order: str) -> WindowSpec:
 def customer_credit_ledger_df(src: SalesSource) -> DataFrame:
     docs = (headers(src).filter(F.col("fecha").isNotNull() & F.col("cliente").isNotNull())
             .select(*DOC_KEY, F.col("cli_k").alias("cliente"), F.to_date("fecha").alias("cargo_en")))
+    parts = document_parts(src, "cronograma", "documento")
     # Repeated installments are dropped after the join, whose partitioning serves both.
-    installments = (src.keyed("cronograma").filter(F.col("monto").isNotNull())
-                    .join(docs, DOC_KEY).distinct())
+    installments = (dealt_out(src.keyed("cronograma").filter(F.col("monto").isNotNull()), parts, *DOC_KEY)
+                    .join(dealt_out(docs, parts, *DOC_KEY), DOC_KEY).distinct())
     nothing = F.lit(None).cast("decimal(19,4)")
     entries = F.array(
         F.struct(F.col("cargo_en").alias("fecha"), F.col("monto").alias("cargo"),
