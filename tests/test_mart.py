@@ -1,6 +1,7 @@
 """Load properties of the mart: insert-only, dense stable keys, rules checked before writing."""
 
 import os
+import re
 import shutil
 from collections import Counter
 
@@ -13,6 +14,8 @@ from ventamart.plans import mart
 from ventamart.plans.dimensions import DIM_ORGANIZACION, DIM_SPECS
 from ventamart.sources import SalesSource
 
+from .helpers import doc, line, make_source
+
 
 def _dense(df, key):
     keys = sorted(r[0] for r in df.select(key).collect())
@@ -274,3 +277,21 @@ def test_command_line_keeps_a_mart(spark, sf0001, scratch_dir, monkeypatch):
         runner.main(["reset_mart"])
     with pytest.raises(RuleViolation):
         runner.main(["load_dim_satisfaction", sf0001, "--location", place])
+
+
+def test_lines_move_once_for_their_product_and_once_for_their_header(spark, scratch_dir, capsys):
+    """However many dimensions are too large to broadcast."""
+    source = make_source(spark, documento=[doc("1", "FA", "2010-05-04", "C1")], detadoc=[line("1", "FA", "P1", 2, 3)])
+    mart.refresh_mart(spark, source, scratch_dir)
+    src, name = SalesSource(spark, source), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        for rows in (mart.sales_fact_df(spark, src, scratch_dir),
+                     mart.matched_lines(spark, src, src.detadoc, scratch_dir)):
+            capsys.readouterr()
+            rows.explain("formatted")
+            moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+            assert len([columns for columns in moved if "cantidad#" in columns]) == 2
+    finally:
+        spark.conf.set(name, before)

@@ -101,6 +101,16 @@ def test_salted_lookup_join_equals_plain_join(spark):
     assert hot_keys(big, "k")["k"] == []
 
 
+def test_salted_lookup_join_takes_whole_number_keys(spark):
+    big = spark.createDataFrame([(7, i) for i in range(300)] + [(None, i) for i in range(150)] + [(8, 1)], "k int, v int")
+    lookup = spark.createDataFrame([(7, "a"), (8, "b")], "k int, w string")
+    hot = hot_keys(big, "k", rows_per_task=100)["k"]
+    assert hot == [("7", 3), (None, 2)]
+    joined = salted_lookup_join(big, lookup, "k", hot)
+    assert joined.schema["k"].dataType.typeName() == "integer"
+    assert sorted(map(tuple, joined.collect()), key=str) == sorted(map(tuple, big.join(lookup, "k", "left").collect()), key=str)
+
+
 def test_sample_short_strata_fall_back_to_all_rows(spark):
     rows = [(i, "x" if i % 3 else None) for i in range(600)]
     df = spark.createDataFrame(rows, "id int, s string")

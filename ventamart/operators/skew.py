@@ -47,9 +47,11 @@ def hot_keys(rows: DataFrame, *keys: str,
              rows_per_task: int = ROWS_PER_TASK) -> dict[str, list[tuple[str | None, int]]]:
     """For each key column, its (value, salts) with more than ``rows_per_task`` rows.
 
-    One job with a map-side partial count serves all columns. Null counts as a value.
+    One job with a map-side partial count serves all columns. Values are given as text; null
+    counts as a value.
     """
-    pairs = F.array(*[F.struct(F.lit(key).alias("name"), F.col(key).alias("value")) for key in keys])
+    pairs = F.array(*[F.struct(F.lit(key).alias("name"), F.col(key).cast("string").alias("value"))
+                      for key in keys])
     counts = (rows.select(F.explode(pairs).alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
               .filter(F.col("n") > rows_per_task).orderBy(F.desc("n")).limit(MAX_HOT_KEYS).collect())
     return {key: [(row.pair.value, ceil(row.n / rows_per_task)) for row in counts
@@ -60,17 +62,18 @@ def salted_lookup_join(big: DataFrame, lookup: DataFrame, key: str,
                        hot: list[tuple[str | None, int]], how: str = "left") -> DataFrame:
     """``big.join(lookup, key, how)`` with the rows of ``hot`` (value, salts) spread over tasks.
 
-    ``key`` holds text. ``how`` is ``left`` or ``inner``.
+    ``key`` holds text or whole numbers, ``hot`` its values as text. ``how`` is ``left`` or ``inner``.
     """
     if not hot:
         return big.join(lookup, key, how)
     # At most MAX_HOT_KEYS rows: a broadcast of proven size.
     salts = F.broadcast(big.sparkSession.createDataFrame(hot, "_hot string, _salts int"))
+    is_hot = F.equal_null(F.col(key).cast("string"), "_hot")
     number = F.coalesce("_salts", F.lit(1))
-    spread_big = (big.join(salts, F.equal_null(key, "_hot"), "left")
+    spread_big = (big.join(salts, is_hot, "left")
                   .withColumn("_salt", F.pmod(F.xxhash64(*big.columns), number).cast("int"))
                   .drop("_hot", "_salts"))
-    spread_lookup = (lookup.join(salts, F.equal_null(key, "_hot"), "left")
+    spread_lookup = (lookup.join(salts, is_hot, "left")
                      .withColumn("_salt", F.explode(F.sequence(F.lit(0), number - 1)))
                      .drop("_hot", "_salts"))
     return spread_big.join(spread_lookup, [key, "_salt"], how).drop("_salt")

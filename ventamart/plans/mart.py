@@ -11,7 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import amount, canon, delivery_delay, quarter_label
@@ -20,9 +20,7 @@ from ..operators.loading import (
 )
 from ..operators.indexing import stable
 from ..operators.rules import TableSpec, check_constraints, rejection_reasons
-from ..operators.skew import (
-    HEADERS_PER_TASK, hot_keys, rows_matching, salted_lookup_join, small_side,
-)
+from ..operators.skew import hot_keys, rows_matching, salted_lookup_join, small_side
 from ..session import new_work_location, shared_dir
 from ..sources import SalesSource
 from .dimensions import CANDIDATES, DIM_SPECS, calendar_from_dates_df
@@ -416,17 +414,17 @@ def fact_headers(src: SalesSource) -> DataFrame:
                                F.col("satisfaccion").alias("_sat"))
 
 
-def keyed_lines(spark: SparkSession, line_df: DataFrame, docs: DataFrame, location: str,
-                how: str = "inner") -> DataFrame:
-    """Lines with their header ``docs`` and the surrogate keys of all dimensions.
+def with_surrogate_keys(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
+    """``rows`` with the surrogate key of each dimension whose natural key they hold.
 
-    A key is null where a dimension has no row. The customer and product lookups are salted
-    joins: a customer or product holding very many of the lines is spread over many tasks.
-    Both are counted before headers and lines meet, so that the two are joined once.
+    A key is null where the dimension has no row. The customer and product lookups are salted
+    joins: a customer or product holding very many of the rows is spread over many tasks.
+    Headers and lines get their keys before they meet, so that a large dimension moves the
+    headers or the lines, never both of them joined.
     """
-    hot = hot_keys(line_df, "prod_k") | hot_keys(docs, "cli_k", rows_per_task=HEADERS_PER_TASK)
-    rows = line_df.join(docs, DOC_KEY, how)
-    for name, key in NATURAL_KEYS.items():
+    held = {name: key for name, key in NATURAL_KEYS.items() if key in rows.columns}
+    hot = hot_keys(rows, *[key for key in ("cli_k", "prod_k") if key in rows.columns])
+    for name, key in held.items():
         lookup = _dim_lookup(spark, location, name, _same if key.startswith("_") else canon, key)
         rows = (salted_lookup_join(rows, lookup, key, hot[key]) if key in hot
                 else rows.join(lookup, key, "left"))
@@ -443,7 +441,8 @@ def sales_fact_df(spark: SparkSession, src: SalesSource, location: str,
     if stored is not None:
         docs = docs.join(stored, DOC_KEY, "left_anti")
     ln = lines(src).select("documento", "tipo_doc", "item", "cantidad", "importe", *DOC_KEY, "prod_k")
-    return keyed_lines(spark, ln, docs, location).select(*FACT_COLUMNS)
+    return (with_surrogate_keys(spark, ln, location)
+            .join(with_surrogate_keys(spark, docs, location), DOC_KEY).select(*FACT_COLUMNS))
 
 
 def load_sales_fact(spark: SparkSession, source_dir: str, location: str) -> DataFrame:
@@ -489,43 +488,46 @@ def incremental_mart_load(spark: SparkSession, source_dir: str, location: str |
 
 # ------------------------------------------------------------------ lines that wait for their keys
 
+def _missing(name: str, natural_key: str) -> Column:
+    """The dimension's name if it has no row for a natural key, else null."""
+    return F.when(F.col(natural_key).isNotNull() & F.col(DIM_SPECS[name].key).isNull(), F.lit(name))
+
+
 def matched_lines(spark: SparkSession, src: SalesSource, line_df: DataFrame, location: str) -> DataFrame:
     """``line_df`` with amount, surrogate keys and ``falta``: what each line still waits for.
 
     ``falta`` is ``documento`` for a line without a header, else the sorted dimensions that
     lack a row for one of its natural keys. Of repeated headers the latest registration counts.
     """
-    line_keys = line_df.select("*", canon("documento").alias("doc_k"), canon("tipo_doc").alias("tipo_k"),
-                               canon("producto").alias("prod_k"), amount().alias("importe"))
+    doc_keys = line_df.select(canon("documento").alias("doc_k"), canon("tipo_doc").alias("tipo_k"))
     header = F.max(F.struct("fecha_registro", "_fecha", "cli_k", "per_k", "_plazo", "_sat"))
     # Only the headers of these lines are read on, once for the counts and the join.
-    docs = stable(rows_matching(fact_headers(src), line_keys, DOC_KEY).groupBy(*DOC_KEY)
-                  .agg(header.alias("_header")).select(*DOC_KEY, "_header.*", F.lit(True).alias("_known")))
-    keyed = keyed_lines(spark, line_keys, docs, location, "left")
-    missing = F.array_compact(F.array(*[
-        F.when(F.col(NATURAL_KEYS[name]).isNotNull() & F.col(DIM_SPECS[name].key).isNull(), F.lit(name))
-        for name in DIMENSION_ORDER]))
-    falta = F.when(F.col("_known").isNull(), F.array(F.lit("documento"))).otherwise(missing)
-    return keyed.select(*line_df.columns, "importe", *[DIM_SPECS[n].key for n in DIMENSION_ORDER],
-                        falta.alias("falta"))
+    docs = stable(rows_matching(fact_headers(src), doc_keys, DOC_KEY).groupBy(*DOC_KEY)
+                  .agg(header.alias("_header")).select(*DOC_KEY, "_header.*"))
+    of_header = [name for name in DIMENSION_ORDER if name != "dim_producto"]
+    docs = with_surrogate_keys(spark, docs, location).select(
+        *DOC_KEY, *[DIM_SPECS[name].key for name in of_header],
+        F.array_compact(F.array(*[_missing(name, NATURAL_KEYS[name]) for name in of_header])).alias("_falta"))
+    # Lines move with their own columns and the product's key only; the rest is computed after.
+    keyed = with_surrogate_keys(spark, line_df.withColumn("prod_k", canon("producto")), location).drop("prod_k")
+    found = keyed.join(docs, [canon("documento") == F.col("doc_k"), canon("tipo_doc") == F.col("tipo_k")], "left")
+    missing = F.array_sort(F.concat("_falta", F.array_compact(F.array(_missing("dim_producto", "producto")))))
+    falta = F.when(F.col("doc_k").isNull(), F.array(F.lit("documento"))).otherwise(missing)
+    return found.select(*line_df.columns, amount().alias("importe"),
+                        *[DIM_SPECS[n].key for n in DIMENSION_ORDER], falta.alias("falta"))
 
 
 def with_natural_keys(spark: SparkSession, fact: DataFrame, location: str) -> DataFrame:
     """Fact rows with the natural keys of the dimension rows that their surrogate keys point to."""
+    # Customers and products grow with the source, and a few of them hold many lines. They come
+    # first, while the rows that move hold no other natural key.
     large = ("dim_cliente", "dim_producto")
-    for name in DIMENSION_ORDER:
+    hot = hot_keys(fact, *[DIM_SPECS[name].key for name in large])
+    for name in (*large, *[name for name in DIMENSION_ORDER if name not in large]):
         spec = DIM_SPECS[name]
         dim = read_dimension(spark, location, name).select(spec.key, spec.natural_key)
-        if name not in large:
-            fact = fact.join(small_side(dim), spec.key, "left")
-    # Customers and products grow with the source, and a few of them hold many lines.
-    as_text = lambda df, keys: df.withColumns({key: F.col(key).cast("string") for key in keys})
-    keys = [DIM_SPECS[name].key for name in large]
-    fact = as_text(fact, keys)
-    hot = hot_keys(fact, *keys)
-    for name, key in zip(large, keys):
-        dim = read_dimension(spark, location, name).select(key, DIM_SPECS[name].natural_key)
-        fact = salted_lookup_join(fact, as_text(dim, [key]), key, hot[key])
+        fact = (salted_lookup_join(fact, dim, spec.key, hot[spec.key]) if name in large
+                else fact.join(small_side(dim), spec.key, "left"))
     return fact
 
 
